@@ -23,15 +23,42 @@ def daily_metrics(details: DataFrame) -> DataFrame:
 
     Impressions count distinct pages and orders distinct non-NULL orders;
     money is summed over the detail rows (NULL when all are NULL).  NULL keys
-    form their own groups.  Spark plans the two distinct counts with a partial
-    aggregation on ``(group, page, order)`` that reuses the details'
-    partitioning, so only pre-aggregated rows are shuffled on the group keys.
+    form their own groups.
+
+    Plan shape: details arrive partitioned on ``(page_id, day)``, so the
+    per-page step (one row per group and page, with the page's money) needs
+    no shuffle; only order rows - a small fraction, and the only rows that
+    carry money - are shuffled to de-duplicate order ids.  The final
+    aggregation on the group keys combines map-side, so a hot deal is
+    collapsed before its rows leave the mapper.  This avoids the row
+    expansion Spark uses for several distinct counts in one aggregation.
     """
-    return details.groupBy(*GROUP_COLUMNS).agg(
-        *[money_sum(m).alias(m) for m in MONEY_COLUMNS],
-        F.count_distinct("page_id").alias("impressions"),
-        F.count_distinct("order_id").alias("orders"),
-    ).select(*DAILY_COLUMNS)
+    per_page = details.groupBy(*GROUP_COLUMNS, "page_id").agg(*[F.sum(m).alias(m) for m in MONEY_COLUMNS])
+    pages = per_page.select(
+        *GROUP_COLUMNS, *MONEY_COLUMNS, F.lit(1).alias("_page"), F.lit(None).cast("long").alias("_order")
+    )
+    money_type = details.schema["gb"].dataType
+    orders = (
+        details.where(F.col("order_id").isNotNull())
+        .select(*GROUP_COLUMNS, "order_id")
+        .distinct()
+        .select(
+            *GROUP_COLUMNS,
+            *[F.lit(None).cast(money_type).alias(m) for m in MONEY_COLUMNS],
+            F.lit(0).alias("_page"),
+            F.col("order_id").alias("_order"),
+        )
+    )
+    return (
+        pages.unionByName(orders)
+        .groupBy(*GROUP_COLUMNS)
+        .agg(
+            *[money_sum(m).alias(m) for m in MONEY_COLUMNS],
+            F.sum("_page").cast("long").alias("impressions"),
+            F.count("_order").alias("orders"),
+        )
+        .select(*DAILY_COLUMNS)
+    )
 
 
 def deal_category_lookup(deals: DataFrame, attributes: DataFrame, distinct: bool = True) -> DataFrame:
