@@ -27,11 +27,18 @@ from dealscope.sources.tables import read_daily
 from dealscope.streaming.feeds import read_feed
 from dealscope.streaming.sinks import LandAndRecompute, tag_feed, utc_day, wide_columns
 
-HUMAN_SCHEMA = T.StructType.fromDDL("page_view_id BIGINT, page_campaign STRING, event_date DATE")
-IMPRESSION_COUNT_SCHEMA = T.StructType.fromDDL("log_date DATE, content_name STRING, rows BIGINT, pages BIGINT")
-HOURLY_SCHEMA = T.StructType.fromDDL(
-    "window_start TIMESTAMP, rows BIGINT, human_rows BIGINT, bot_rows BIGINT, unknown_rows BIGINT, "
-    "human_page_views BIGINT, window_day DATE"
+def _fields(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+HUMAN_SCHEMA = _fields(("page_view_id", T.LongType()), ("page_campaign", T.StringType()), ("event_date", T.DateType()))
+IMPRESSION_COUNT_SCHEMA = _fields(
+    ("log_date", T.DateType()), ("content_name", T.StringType()), ("rows", T.LongType()), ("pages", T.LongType())
+)
+HOURLY_SCHEMA = _fields(
+    ("window_start", T.TimestampType()),
+    *[(c, T.LongType()) for c in ("rows", "human_rows", "bot_rows", "unknown_rows", "human_page_views")],
+    ("window_day", T.DateType()),
 )
 
 
