@@ -102,7 +102,7 @@ def resolve_deals(shown: DataFrame, deals: DataFrame) -> DataFrame:
     return shown.join(catalog, "content_name", "inner")
 
 
-def credited_orders(ordered_views: DataFrame, financials: DataFrame) -> DataFrame:
+def attach_financials(ordered_views: DataFrame, financials: DataFrame) -> DataFrame:
     """Ordered deal views with their money, keyed for the join to impressions.
 
     Orders without a financial row keep NULL money.  Joining money to the
@@ -161,6 +161,6 @@ def impression_details(sources: Sources, config: ReportConfig) -> DataFrame:
     """
     seen = seen_impressions(sources, config)
     orders = ordered_deal_views(sources.deal_views, config, distinct=False)
-    credits = credited_orders(orders, sources.order_financials)
+    credits = attach_financials(orders, sources.order_financials)
     details = attribute_orders(seen, credits).select(*DETAIL_COLUMNS)
     return dedupe(details, "details", config, "log_date")

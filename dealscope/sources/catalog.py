@@ -27,6 +27,12 @@ def read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
+def scan_lookup(spark: SparkSession, name: str, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read chosen columns of an undated lookup table (``deals``, ``deal_attributes``) in full."""
+    df = read_source(spark, name, path)
+    return df.select(*columns) if columns else df
+
+
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Check an in-memory or catalog DataFrame against the declared schema and project it."""
     declared = SCHEMAS[name]

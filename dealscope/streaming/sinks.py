@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +101,3 @@ def utc_day(ts: F.Column) -> F.Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
-
-def days_in(days: list[dt.date]) -> F.Column:
-    return F.lit(days)
