@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +58,17 @@ class Sources:
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Sources":
         """Read ``<folder>/<name>.parquet`` for every source."""
         folder = folder.rstrip("/")
-        return cls(**{name: read_source(spark, name, f"{folder}/{name}.parquet") for name in SOURCE_NAMES})
+        return cls.from_paths(spark, {name: f"{folder}/{name}.parquet" for name in SOURCE_NAMES})
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> "Sources":
-        """Read each source from its own path (file or folder of Parquet files)."""
-        return cls(**{name: read_source(spark, name, paths[name]) for name in SOURCE_NAMES})
+        """Read each source from its own path (file or folder of Parquet files).
+
+        The eight schema checks are independent footer reads, so they run concurrently.
+        """
+        with ThreadPoolExecutor(max_workers=len(SOURCE_NAMES)) as pool:
+            frames = dict(zip(SOURCE_NAMES, pool.map(lambda n: read_source(spark, n, paths[n]), SOURCE_NAMES)))
+        return cls(**frames)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: Mapping[str, str] | None = None) -> "Sources":
