@@ -25,6 +25,7 @@ CASES = [
     (pipeline.in_out_split, pipeline.IN_OUT_SPLIT_SQL),
     (pipeline.campaign_report, pipeline.CAMPAIGN_REPORT_SQL),
     (pipeline.campaign_report_rows, pipeline.CAMPAIGN_REPORT_SQL),
+    (pipeline.campaign_report_literal, pipeline.CAMPAIGN_REPORT_LITERAL_SQL),
     (pipeline.out_of_scope_metrics, pipeline.OUT_OF_SCOPE_METRICS_SQL),
     (rollups.campaign_deal_reach, rollups.CAMPAIGN_DEAL_REACH_SQL),
     (rollups.campaign_daily_totals, rollups.CAMPAIGN_DAILY_TOTALS_SQL),
@@ -59,7 +60,7 @@ CASES = [
 ]
 
 # The multi-table pipeline queries also run on the copy with NULLs and repeated keys.
-ODD_CASES = [c for c in CASES if c[0].__module__ != streams.__name__][:19] + [
+ODD_CASES = [c for c in CASES if c[0].__module__ != streams.__name__][:20] + [
     (rollups.deal_funnel, rollups.DEAL_FUNNEL_SQL),
     (quality.unattributed_orders, quality.UNATTRIBUTED_ORDERS_SQL),
 ]
