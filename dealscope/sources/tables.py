@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -118,6 +119,24 @@ def replace_days(
     return staged
 
 
+def read_days(spark: SparkSession, target: str, schema: T.StructType, day_col: str, days: Iterable) -> DataFrame:
+    """Rows of the given day partitions only.
+
+    Only those partition folders are listed (a path glob under ``basePath``),
+    so the cost follows the days asked for, not the size of the table.
+    ``schema`` includes ``day_col``; days without a folder contribute no rows.
+    """
+    values = sorted({_partition_value(d) for d in days if d is not None})
+    if not values:
+        return spark.createDataFrame([], schema)
+    pattern = f"{target}/{day_col}={{{','.join(values)}}}"
+    try:
+        df = spark.read.schema(schema).option("basePath", target).parquet(pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.select(*schema.fieldNames())
+
+
 def read_daily(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Read a day-partitioned table back with its columns in declared order."""
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())

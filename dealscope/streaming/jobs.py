@@ -23,7 +23,7 @@ from dealscope.operators.attribution import CLICK_COLUMNS
 from dealscope.plans.loads import metrics_schema, report_schema, restrict_to_days
 from dealscope.sources.catalog import Sources
 from dealscope.sources.schemas import DAY_COLUMNS, FEEDS
-from dealscope.sources.tables import read_daily
+from dealscope.sources.tables import read_daily, read_days
 from dealscope.streaming.feeds import read_feed
 from dealscope.streaming.sinks import LandAndRecompute, tag_feed, utc_day, wide_columns
 
@@ -70,17 +70,13 @@ class AppendNewHumanRows:
             days = [r[0] for r in rows.select("event_date").distinct().collect()]
             if not days:
                 return
-            try:
-                stored = read_daily(spark, self.output, HUMAN_SCHEMA).where(F.col("event_date").isin(days)).alias("s")
-                new = rows.alias("n")
-                cond = [
-                    F.col("n.page_view_id") == F.col("s.page_view_id"),
-                    F.col("n.event_date") == F.col("s.event_date"),
-                    F.col("n.page_campaign").eqNullSafe(F.col("s.page_campaign")),
-                ]
-                fresh = new.join(stored, cond, "left_anti")
-            except AnalysisException:
-                fresh = rows
+            stored = read_days(spark, self.output, HUMAN_SCHEMA, "event_date", days).alias("s")
+            cond = [
+                F.col("n.page_view_id") == F.col("s.page_view_id"),
+                F.col("n.event_date") == F.col("s.event_date"),
+                F.col("n.page_campaign").eqNullSafe(F.col("s.page_campaign")),
+            ]
+            fresh = rows.alias("n").join(stored, cond, "left_anti").select(*CLICK_COLUMNS)
             fresh.write.mode("append").partitionBy("event_date").parquet(self.output)
         finally:
             rows.unpersist()

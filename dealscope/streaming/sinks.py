@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dealscope.sources.schemas import SCHEMAS
-from dealscope.sources.tables import read_daily, replace_days
+from dealscope.sources.tables import read_daily, read_days, replace_days
 
 FEED_COLUMN = "_feed"
 
@@ -38,8 +38,16 @@ def wide_columns(feeds: Mapping[str, str]) -> list[tuple[str, T.DataType]]:
 class LandAndRecompute:
     """``foreachBatch`` handler keeping a day-partitioned table exact under late rows.
 
-    ``feeds`` maps feed names to their day column.  The batch may hold rows
-    of several feeds, told apart by :data:`FEED_COLUMN`.
+    ``feeds`` maps feed names to their day column; ``day_of`` may give another
+    day expression (the day that decides which output rows a feed row can
+    change).  The batch may hold rows of several feeds, told apart by
+    :data:`FEED_COLUMN`.
+
+    Landed rows are stored as ``landed/<feed>/land_day=<day>/land_batch=<id>``
+    and replaced with a dynamic partition overwrite, so a replayed batch
+    lands the same rows again instead of adding them twice.  A batch reads
+    back only the landed folders of the days it touched, so its cost follows
+    those days, not the whole history of the stream.
     """
 
     def __init__(
@@ -63,12 +71,13 @@ class LandAndRecompute:
     def landed_dir(self, name: str) -> str:
         return f"{self.workspace}/landed/{name}"
 
-    def landed(self, spark: SparkSession, name: str) -> DataFrame:
+    def landed(self, spark: SparkSession, name: str, days: list) -> DataFrame:
+        """Every landed row of feed ``name`` whose day is in ``days``."""
         schema = SCHEMAS[name]
-        try:
-            return spark.read.schema(schema).parquet(self.landed_dir(name)).select(*schema.fieldNames())
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+        stored = T.StructType(
+            schema.fields + [T.StructField("land_day", T.DateType()), T.StructField("land_batch", T.LongType())]
+        )
+        return read_days(spark, self.landed_dir(name), stored, "land_day", days).select(*schema.fieldNames())
 
     def _day(self, name: str) -> F.Column:
         return self.day_of.get(name, F.col(self.feeds[name]))
@@ -80,12 +89,19 @@ class LandAndRecompute:
             touched = set()
             for name in self.feeds:
                 rows = batch.where(F.col(FEED_COLUMN) == name) if FEED_COLUMN in batch.columns else batch
-                rows = rows.select(*SCHEMAS[name].fieldNames())
-                rows.write.mode("overwrite").parquet(f"{self.landed_dir(name)}/batch_id={batch_id}")
-                touched |= {r[0] for r in rows.select(self._day(name).alias("d")).distinct().collect()}
+                rows = rows.select(*SCHEMAS[name].fieldNames()).withColumns(
+                    {"land_day": self._day(name), "land_batch": F.lit(batch_id).cast("long")}
+                )
+                (
+                    rows.write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("land_day", "land_batch")
+                    .parquet(self.landed_dir(name))
+                )
+                touched |= {r[0] for r in rows.select("land_day").distinct().collect()}
             days = sorted(d for d in touched if d is not None)
             if days:
-                landed = {name: self.landed(spark, name) for name in self.feeds}
+                landed = {name: self.landed(spark, name, days) for name in self.feeds}
                 replace_days(self.recompute(landed, days), self.output, days, self.output_day)
         finally:
             batch.unpersist()

@@ -49,3 +49,14 @@ def test_schema_check_rejects_missing_and_retyped_columns(spark):
     with pytest.raises(SchemaMismatch, match="deal_key is int"):
         read_source(spark, "deals", f"{folder}/retyped")
     assert read_source(spark, "deals", f"{folder}/ok").columns == ["deal_key", "permalink"]
+
+
+def test_read_days_reads_only_the_asked_days(spark):
+    from dealscope.sources.tables import read_days
+
+    target = tempfile.mkdtemp(prefix="days-") + "/t"
+    write_daily(spark.createDataFrame([(D[0], 1), (D[1], 2), (D[2], 3)], SCHEMA), target)
+    got = read_days(spark, target, SCHEMA, "log_date", [D[1], D[2], D[4]])
+    assert sorted(tuple(r) for r in got.collect()) == [(D[1], 2), (D[2], 3)]
+    assert read_days(spark, target, SCHEMA, "log_date", [D[4]]).count() == 0
+    assert read_days(spark, target + "-absent", SCHEMA, "log_date", [D[0]]).count() == 0
