@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dealscope.config import ReportConfig
 from dealscope.functions.expressions import money_sum
@@ -25,37 +26,26 @@ def daily_metrics(details: DataFrame) -> DataFrame:
     money is summed over the detail rows (NULL when all are NULL).  NULL keys
     form their own groups.
 
-    Plan shape: details arrive partitioned on ``(page_id, day)``, so the
-    per-page step (one row per group and page, with the page's money) needs
-    no shuffle; only order rows - a small fraction, and the only rows that
-    carry money - are shuffled to de-duplicate order ids.  The final
-    aggregation on the group keys combines map-side, so a hot deal is
-    collapsed before its rows leave the mapper.  This avoids the row
-    expansion Spark uses for several distinct counts in one aggregation.
+    Plan shape: the details are computed once.  They arrive partitioned on
+    ``(page_id, day)``, so every row of a page sits in one task: rows are first
+    collapsed per group, page and order, and the first row of each group's
+    page is marked, both without a shuffle.  The final aggregation then has a
+    single distinct count (orders), which Spark plans as a map-side-combined
+    shuffle on ``(group, order)`` followed by one on the group keys - no row
+    expansion, and a hot deal's order-less rows collapse to one row per group
+    and task before they leave the mapper.
     """
-    per_page = details.groupBy(*GROUP_COLUMNS, "page_id").agg(*[F.sum(m).alias(m) for m in MONEY_COLUMNS])
-    pages = per_page.select(
-        *GROUP_COLUMNS, *MONEY_COLUMNS, F.lit(1).alias("_page"), F.lit(None).cast("long").alias("_order")
-    )
-    money_type = details.schema["gb"].dataType
-    orders = (
-        details.where(F.col("order_id").isNotNull())
-        .select(*GROUP_COLUMNS, "order_id")
-        .distinct()
-        .select(
-            *GROUP_COLUMNS,
-            *[F.lit(None).cast(money_type).alias(m) for m in MONEY_COLUMNS],
-            F.lit(0).alias("_page"),
-            F.col("order_id").alias("_order"),
-        )
+    per_order = details.groupBy(*GROUP_COLUMNS, "page_id", "order_id").agg(
+        *[F.sum(m).alias(m) for m in MONEY_COLUMNS]
     )
+    first_of_page = F.row_number().over(Window.partitionBy(*GROUP_COLUMNS, "page_id").orderBy("order_id")) == 1
     return (
-        pages.unionByName(orders)
+        per_order.withColumn("_page", first_of_page.cast("int"))
         .groupBy(*GROUP_COLUMNS)
         .agg(
             *[money_sum(m).alias(m) for m in MONEY_COLUMNS],
             F.sum("_page").cast("long").alias("impressions"),
-            F.count("_order").alias("orders"),
+            F.countDistinct("order_id").alias("orders"),
         )
         .select(*DAILY_COLUMNS)
     )
