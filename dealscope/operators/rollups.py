@@ -78,6 +78,17 @@ def header_daily_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def category_daily_totals(report: DataFrame) -> DataFrame:
+    """Attributed measures per deal category and day, the category view of the dashboard.
+
+    A deal with two categories counts in both (its report rows repeat per
+    category), as it does in the report itself.
+    """
+    return report.groupBy("log_date", "category").agg(
+        F.count_distinct("content_name").alias("deal_days"), *_in_sums()
+    )
+
+
 def top_k(df: DataFrame, partition_by: list[str], order_by: list, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in the given order, numbered from 1."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)

@@ -43,6 +43,11 @@ def header_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.header_daily_totals(_report(spark, source_dir))
 
 
+def category_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attributed measures per deal category and day."""
+    return rollups.category_daily_totals(_report(spark, source_dir))
+
+
 def top_deals_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten deals with the most impressions on each reported day."""
     return rollups.top_deals_per_day(report.deal_day_totals(_metrics(spark, source_dir), DEFAULT_CONFIG), 10)
@@ -105,6 +110,11 @@ SELECT log_date, browse_header, CAST(COUNT(DISTINCT content_name) AS BIGINT) AS
        {_IN_SUMS}
 FROM report GROUP BY log_date, browse_header"""
 
+CATEGORY_DAILY_TOTALS_SQL = _REPORT + f"""
+SELECT log_date, category, CAST(COUNT(DISTINCT content_name) AS BIGINT) AS deal_days,
+       {_IN_SUMS}
+FROM report GROUP BY log_date, category"""
+
 TOP_DEALS_PER_DAY_SQL = f"WITH totals AS (\n{DEAL_DAY_TOTALS_SQL}\n)\n" + """
 SELECT log_date, CAST(rank AS INTEGER) AS rank, content_name, total_impressions, total_orders, total_gb FROM (
   SELECT *, row_number() OVER (PARTITION BY log_date ORDER BY total_impressions DESC, content_name ASC) AS rank

@@ -33,6 +33,7 @@ CASES = [
     (rollups.campaign_monthly_totals, rollups.CAMPAIGN_MONTHLY_TOTALS_SQL),
     (rollups.campaign_category_totals, rollups.CAMPAIGN_CATEGORY_TOTALS_SQL),
     (rollups.header_daily_totals, rollups.HEADER_DAILY_TOTALS_SQL),
+    (rollups.category_daily_totals, rollups.CATEGORY_DAILY_TOTALS_SQL),
     (rollups.top_deals_per_day, rollups.TOP_DEALS_PER_DAY_SQL),
     (rollups.top_campaigns_per_category, rollups.TOP_CAMPAIGNS_PER_CATEGORY_SQL),
     (rollups.deal_funnel, rollups.DEAL_FUNNEL_SQL),
