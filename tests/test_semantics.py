@@ -136,3 +136,55 @@ def test_in_plus_out_is_total_before_repair(spark):
             parts = (getattr(r, f"in_campaign_{m}"), getattr(r, f"out_campaign_{m}"), getattr(r, f"total_{m}"))
             if None not in parts:
                 assert parts[0] + parts[1] == parts[2]
+
+
+def test_daily_metrics_equal_brute_force_counts_and_sums(spark):
+    # Made-up detail rows: a page with two orders, an order credited on two
+    # pages, a page with both an order and an order-less row (a permalink held
+    # by two deal keys), NULL keys, NULL money and an exact repeat.
+    from decimal import Decimal
+
+    d1, d2 = dt.date(2015, 3, 1), dt.date(2015, 3, 2)
+    m = Decimal
+    rows = [
+        (d1, "spa", 1, "browse", "local", "summer", 10, m("5.00"), m("4.00"), m("3.00"), m("2.00"), 1),
+        (d1, "spa", 1, "browse", "local", "summer", 11, m("7.00"), None, m("1.00"), m("1.00"), 1),
+        (d1, "spa", 2, "browse", "local", "summer", 10, m("5.00"), m("4.00"), m("3.00"), m("2.00"), 1),
+        (d1, "spa", 3, "browse", "local", "summer", None, None, None, None, None, None),
+        (d1, "spa", 3, "browse", "local", "summer", 12, None, None, None, None, None),
+        (d1, "spa", 4, "browse", "local", "summer", None, None, None, None, None, None),
+        (d1, "spa", 4, "browse", "local", "summer", None, None, None, None, None, None),
+        (d1, "spa", 5, "deal", None, None, None, None, None, None, None, None),
+        (d1, "spa", 5, "deal", None, None, 13, m("1.50"), m("1.50"), m("1.50"), m("1.50"), 2),
+        (d2, "spa", 1, "browse", "local", "summer", 10, m("5.00"), m("4.00"), m("3.00"), m("2.00"), 1),
+        (None, None, 6, None, None, None, None, None, None, None, None, None),
+        (d2, "gym", 7, "browse", "local", None, None, None, None, None, None, None),
+    ]
+    schema = (
+        "log_date date, content_name string, page_id bigint, page_type_name string, browse_header string, "
+        "page_campaign string, order_id bigint, gb decimal(18,2), gr decimal(18,2), nob decimal(18,2), "
+        "nor decimal(18,2), units_sold int"
+    )
+    got = {
+        (r.log_date, r.content_name, r.browse_header, r.page_campaign): (
+            r.impressions, r.orders, r.gb, r.gr, r.nob, r.nor
+        )
+        for r in metrics.daily_metrics(spark.createDataFrame(rows, schema)).collect()
+    }
+
+    def money(values):
+        present = [v for v in values if v is not None]
+        return sum(present) if present else None
+
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[0:2] + r[4:6], []).append(r)
+    want = {
+        g: (
+            len({r[2] for r in rs}),
+            len({r[6] for r in rs if r[6] is not None}),
+            *(money([r[i] for r in rs]) for i in range(7, 11)),
+        )
+        for g, rs in groups.items()
+    }
+    assert got == want
