@@ -34,3 +34,10 @@ def test_daily_metrics_has_no_row_expansion(spark, sf_small):
     src = Sources.from_parquet(spark, sf_small)
     daily = metrics.daily_metrics(attribution.impression_details(src, CFG))
     assert "Expand" not in daily._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_metrics_scan_the_widget_table_once(spark, sf_small):
+    src = Sources.from_parquet(spark, sf_small)
+    daily = metrics.daily_metrics(attribution.impression_details(src, CFG))
+    text = daily._jdf.queryExecution().executedPlan().toString()
+    assert text.count("ReadSchema: struct<log_date:date,content_name:string,content_type:string,page_id:bigint>") == 1
