@@ -27,15 +27,17 @@ _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 class ToxicityConfig:
     """``training_rows`` bounds the labelled documents that the classifier is fitted on.
 
-    Words found in fewer than ``least_documents`` of them have no say.
+    Only words found in ``least_documents`` of them or more have a say, and only if
+    toxic documents have them more often than chance explains: by ``surprise``
+    standard deviations.  That keeps names and rare words from being learnt by heart.
     """
 
     training_rows: int = 8000
     slots: int = 1 << 20
     least_documents: int = 4
-    steps: int = 150
+    surprise: float = 5.0
+    steps: int = 300
     rate: float = 0.2
-    penalty: float = 1e-4
     threshold: float = 0.3
 
 
@@ -82,7 +84,7 @@ def train(labelled: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> Tox
     """Fit a model to ``labelled`` (doc_id, text, toxic).
 
     Of more rows than ``config.training_rows``, those whose doc_ids hash lowest are
-    used.  Rows with a NULL label or doc_id are left out.  Without rows of both
+    used, copies of a text once.  Rows with a NULL label or doc_id are left out.  Without rows of both
     labels every sentence scores the same: the share of toxic rows, about 0 or 1.
     """
     chosen = (
@@ -103,7 +105,8 @@ def train(labelled: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> Tox
         chosen.orderBy("order").limit(config.training_rows).select("text", "toxic")
         .mapInArrow(features, "words binary, toxic int").toArrow()
     )
-    return fit([np.frombuffer(x.as_py(), "<u4") for x in rows["words"]], rows["toxic"].to_numpy() > 0, config)
+    unique = dict.fromkeys(zip(rows["words"].to_pylist(), (x > 0 for x in rows["toxic"].to_pylist())))
+    return fit([np.frombuffer(x, "<u4") for x, _ in unique], np.array([x for _, x in unique], bool), config)
 
 
 def fit(documents: list[np.ndarray], toxic: np.ndarray, config: ToxicityConfig) -> ToxicityModel:
@@ -117,8 +120,11 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, config: ToxicityConfig)
     sentence = np.cumsum(marked & 1) - 1
     sentence_text = text[(marked & 1).astype(bool)]
     words = (marked >> 1).astype(np.int64)
-    seen = np.unique(text * np.int64(config.slots) + words) % config.slots
-    common = np.bincount(seen, minlength=config.slots) >= config.least_documents
+    seen = np.unique(text * np.int64(config.slots) + words)
+    met = np.bincount(seen % config.slots, minlength=config.slots)
+    met_toxic = np.bincount(seen[toxic[seen // config.slots]] % config.slots, minlength=config.slots)
+    surprise = (met_toxic - met * share) / np.sqrt(np.maximum(met, 1) * share * (1 - share))
+    common = (met >= config.least_documents) & (surprise >= config.surprise)
     known = np.flatnonzero(common)
     place = np.zeros(config.slots, np.int64)
     place[known] = np.arange(len(known))
@@ -133,7 +139,6 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, config: ToxicityConfig)
         score = np.clip(noisy_or(chance, sentence_text, len(documents)), 1e-9, 1)
         pull = np.where(toxic, -(1 - score) / score, 1.0)[sentence_text] * chance / len(documents)
         gradient = np.append(np.bincount(words, pull[sentence], len(known)), pull.sum())
-        gradient[:-1] += config.penalty * values[:-1]
         slope = 0.9 * slope + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         values -= config.rate * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
