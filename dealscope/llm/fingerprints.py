@@ -25,8 +25,9 @@ def tree(text: Column) -> Column:
     Splitting keeps every character, so texts that differ in white space differ in
     their roots.  NULL is an empty text.
     """
-    sections = F.transform(F.split(_text(text), r"(?<=\n\n)"), lambda s: _section(
-        F.transform(F.split(s, r"(?<=\n)"), lambda p: F.sha2(p, 256))
+    parts = lambda whole, end: F.filter(F.split(whole, f"(?<={end})"), lambda part: part != "")
+    sections = F.transform(parts(_text(text), r"\n\n"), lambda s: _section(
+        F.transform(parts(s, r"\n"), lambda p: F.sha2(p, 256))
     ))
     return F.transform(F.array(sections), lambda s: F.struct(
         F.sha2(F.array_join(F.transform(s, lambda x: x["hash"]), ""), 256).alias("root"), s.alias("sections")

@@ -44,7 +44,7 @@ class NearDuplicateConfig:
     rows: int = 3
     finer: int = 2
     slots: int = 1 << 16
-    smoothing: float = 0.1
+    smoothing: float = 0.5
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,27 +195,29 @@ def signatures(bagged: DataFrame, weights: np.ndarray, config: NearDuplicateConf
     )
 
 
-def _candidates(bagged: DataFrame) -> DataFrame:
-    """Pairs (a, b) of bags: each member of a group with the group's two leaders."""
-    members = stored(
-        bagged.where("bands IS NOT NULL").select("bag_id", "doc_id", F.explode("bands").alias("band")), "bands"
-    )
-    leaders = stored(
-        members.groupBy("band")
-        .agg(F.min_by("bag_id", F.struct("doc_id", "bag_id")).alias("oldest"), F.min("bag_id").alias("least"),
-             F.count("*").alias("n"))
-        .where("n > 1"),
-        "leaders",
+def _candidates(unique: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids: each member of a group with the group's two leaders.
+
+    One leader is the member that meets the most others in all of its groups.  Among
+    edited copies that is the text they were made from, which is nearer to each of
+    them than they are to each other.
+    """
+    members = stored(unique.where("bands IS NOT NULL").select("id", F.explode("bands").alias("band")), "bands")
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("met")).where("met > 1"), "sizes")
+    members = stored(members.join(sizes, "band"), "members")
+    central = stored(members.groupBy("id").agg(F.sum("met").alias("met")), "central")
+    leaders = members.select("id", "band").join(central, "id").groupBy("band").agg(
+        F.max(F.struct("met", "id"))["id"].alias("central"), F.min("id").alias("least")
     )
-    pairs = members.join(leaders, "band").select(
-        F.explode(F.array("oldest", "least")).alias("leader"), F.col("bag_id").alias("member")
+    pairs = members.join(stored(leaders, "leaders"), "band").select(
+        F.explode(F.array("least", "central")).alias("leader"), "id"
     )
-    return pairs.where("leader <> member").select(
-        F.least("leader", "member").alias("a"), F.greatest("leader", "member").alias("b")
-    ).distinct()
+    return pairs.where("leader <> id").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, bagged: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+def _similar(
+    pairs: DataFrame, unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similarity: float
+) -> DataFrame:
     """The ``pairs`` whose bags have at least this weighted Jaccard similarity."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,14 +228,19 @@ def _similar(pairs: DataFrame, bagged: DataFrame, weights: np.ndarray, similarit
             ]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("bag_id"))
+    sides = stored(
+        pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+        .join(unique.select("id", "bag_id", F.col("doc_id").alias("of")), "id"),
+        "pairs",
+    )
+    bagged = bagged.withColumn("bag_id", F.unhex(F.md5("bag")))
     both = (
-        sides.join(bagged, "bag_id")
+        sides.alias("s").join(bagged.alias("t"), F.expr("s.bag_id = t.bag_id AND s.of <=> t.doc_id"))  # one of equal bags
         .groupBy("a", "b")
-        .agg(F.max(F.when(F.col("bag_id") == F.col("a"), F.col("bag"))).alias("x"),
-             F.max(F.when(F.col("bag_id") == F.col("b"), F.col("bag"))).alias("y"))
+        .agg(F.max(F.when(F.col("id") == F.col("a"), F.col("bag"))).alias("x"),
+             F.max(F.when(F.col("id") == F.col("b"), F.col("bag"))).alias("y"))
     )
-    return both.mapInArrow(keep, "a binary, b binary")
+    return both.mapInArrow(keep, "a long, b long")
 
 
 def weighted_jaccard(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
@@ -259,17 +266,17 @@ def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicate
     weights = inverse_frequencies(bagged, config)
     signed = stored(signatures(bagged, weights, config), "signatures")
     unique = stored(
-        signed.groupBy("bag_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "bags"
+        signed.groupBy("bag_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        .withColumn("id", F.monotonically_increasing_id()),
+        "unique",
     )
-    pairs = _candidates(unique)
-    one_each = bagged.withColumn("bag_id", F.unhex(F.md5("bag"))).join(
-        unique.select("bag_id", F.col("doc_id").alias("of")), "bag_id"
-    ).where("doc_id <=> of").select("bag_id", "bag")
-    roots = connected_components(_similar(pairs, one_each, weights, config.similarity))
-    rooted = unique.join(roots.withColumnRenamed("node", "bag_id"), "bag_id", "left").select(
-        "bag_id", "doc_id", F.coalesce("root", "bag_id").alias("root")
+    roots = connected_components(_similar(_candidates(unique), unique, bagged, weights, config.similarity))
+    rooted = stored(
+        unique.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+            "bag_id", "doc_id", F.coalesce("root", "id").alias("root")
+        ),
+        "roots",
     )
-    rooted = stored(rooted, "roots")
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("group_id"))
     named = stored(rooted.join(groups, "root").select("bag_id", "group_id"), "groups")
     return signed.select("doc_id", "bag_id").join(named, "bag_id").select(
