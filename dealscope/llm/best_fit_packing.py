@@ -91,7 +91,7 @@ def packed_rows(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
-        if max(end_id, encoder.encoding.max_token_value) >= 1 << 16:
+        if max(end_id, encoder.words.encoding.max_token_value) >= 1 << 16:
             raise ValueError("the tokenizer has ids that don't fit into 16 bits")
         pieces: list[tuple] = []
         held = 0

@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import tiktoken
 
 #: The characters with Unicode's White_Space property, as a regular expression's class has them.
@@ -50,13 +50,38 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class WordIds(dict):
+    """Words with their ids, each encoded when it is first looked up."""
+
+    def __init__(self, path: str):
+        self.encoding = load(path)
+        self.special = tuple(self.encoding.special_tokens_set)
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(".,")
+        if len(stem) < len(word) and stem[-1:].isalnum():  # signs never merge with a letter or digit before them
+            ids = self[stem] + self._encoded(word[len(stem) :])
+        else:
+            ids = self._encoded(word)
+        self[word] = ids
+        return ids
+
+    def _encoded(self, word: str) -> bytes:
+        if any(map(word.__contains__, self.special)):
+            ids = self.encoding.encode(word, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
-    """Encodes texts into buffers of little-endian unsigned 32-bit ids."""
+    """Encodes texts into buffers of little-endian unsigned 32-bit ids.
+
+    About ``cached_words`` words are remembered; then it starts afresh.
+    """
 
     def __init__(self, path: str, cached_words: int = 700_000):
-        self.encoding = load(path)
-        self.cached_words = cached_words
-        self.cache: dict[str, bytes] = {}
+        self.words, self.cached_words = WordIds(path), cached_words
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for NULL or an empty text."""
@@ -65,15 +90,9 @@ class Encoder:
     def _blocks(self, text: str, block: int = 100_000) -> Iterator[bytes]:
         words = WORD.findall(text)
         for i in range(0, len(words), block):
-            part = words[i : i + block]
-            unseen = list(set(part).difference(self.cache))
-            if len(self.cache) + len(unseen) > self.cached_words:
-                self.cache.clear()
-                unseen = list(set(part))
-            for word in unseen:
-                ids = self.encoding.encode(word, allowed_special="all")
-                self.cache[word] = np.array(ids, "<u4").tobytes()
-            yield b"".join(map(self.cache.__getitem__, part))
+            if len(self.words) > self.cached_words:
+                self.words.clear()
+            yield b"".join(map(self.words.__getitem__, words[i : i + block]))
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
