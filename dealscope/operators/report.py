@@ -65,9 +65,12 @@ def with_campaign_count(df: DataFrame, config: ReportConfig) -> DataFrame:
     NULL outside the reported months and for rows with a NULL day or deal,
     which an update-join on the deal-day would leave unmatched.
     """
-    distinct_campaigns = F.size(F.collect_set("page_campaign").over(deal_day_window()))
+    w, missing = deal_day_window(), F.col("page_campaign").isNull()
+    place = F.dense_rank().over(w.orderBy("page_campaign"))  # a missing campaign takes the first place
+    df = df.withColumn("_place", F.when(~missing, place))
+    distinct_campaigns = F.coalesce(F.max("_place").over(w) - F.max(missing.cast("int")).over(w), F.lit(0))
     counted = in_months("log_date", config.months) & F.col("log_date").isNotNull() & F.col("content_name").isNotNull()
-    return df.withColumn("page_campaign_count", F.when(counted, distinct_campaigns).cast("int"))
+    return df.withColumn("page_campaign_count", F.when(counted, distinct_campaigns).cast("int")).drop("_place")
 
 
 def drop_uncampaigned(df: DataFrame, config: ReportConfig) -> DataFrame:
@@ -155,12 +158,13 @@ def campaign_report(metrics: DataFrame, config: ReportConfig) -> DataFrame:
 
 def deal_day_totals(metrics: DataFrame, config: ReportConfig) -> DataFrame:
     """One row per reported deal-day with the total of each measure."""
-    labelled = month_scope(labelled_metrics(metrics, config), config)
-    return labelled.groupBy(*DEAL_DAY).agg(
+    rows = month_scope(clean_and_label(metrics, config), config)
+    return rows.groupBy(*DEAL_DAY).agg(
         F.sum("impressions").alias("total_impressions"),
         F.sum("orders").alias("total_orders"),
         *[F.sum(m).cast(SUMMED_MONEY).alias(f"total_{m}") for m in MONEY_COLUMNS],
-    ).select(*TOTAL_COLUMNS)
+        F.max(F.col("page_campaign") != F.lit(config.label)).alias("_has_real_campaign"),
+    ).where("_has_real_campaign").select(*TOTAL_COLUMNS)
 
 
 def campaign_counts(metrics: DataFrame, config: ReportConfig) -> DataFrame:

@@ -103,7 +103,8 @@ def replace_days(
     spark = df.sparkSession
     days = sorted(set(days))
     wanted = F.col(day_col).isin(days) if days else F.lit(False)
-    staging = staging or scratch_dir(spark, "staging")
+    own = None if staging else scratch_dir(spark, "staging")
+    staging = staging or own
     df.where(wanted).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
     present = {r[0] for r in staged.select(day_col).distinct().collect()}
@@ -116,7 +117,10 @@ def replace_days(
             .parquet(target)
         )
     clear_days(spark, target, df.schema, [d for d in days if d not in present], day_col)
-    return staged
+    if own:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    return read_days(spark, target, df.schema, day_col, days)
 
 
 def read_days(spark: SparkSession, target: str, schema: T.StructType, day_col: str, days: Iterable) -> DataFrame:

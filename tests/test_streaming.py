@@ -1,6 +1,8 @@
 """Streams over feeds split into several files equal the batch results, across restarts."""
 
 import datetime as dt
+import os
+import shutil
 import tempfile
 from collections import Counter
 
@@ -36,9 +38,8 @@ def write_feed_part(src, feed_dir, part, lower, upper):
             df = df.where(F.col("loaded_at") <= F.lit(upper))
         df.coalesce(1).write.parquet(f"{feed_dir}/staging/{name}/{part}")
         staged = df.sparkSession.read.parquet(f"{feed_dir}/staging/{name}/{part}").inputFiles()[0]
-        import shutil
-
-        shutil.copy(staged.removeprefix("file:"), f"{feed_dir}/{name}-{part}.parquet")
+        os.makedirs(f"{feed_dir}/{name}.parquet", exist_ok=True)
+        shutil.copy(staged.removeprefix("file:"), f"{feed_dir}/{name}.parquet/part-{part}.parquet")
 
 
 def run_in_three_arrivals(src, start_fn):
@@ -76,3 +77,20 @@ def test_deal_metrics_and_report_streams(spark, src):
 def test_bot_traffic_stream(spark, src):
     ws = run_in_three_arrivals(src, lambda f, w: jobs.start_bot_traffic(spark, f, w, files_per_trigger=1))
     assert rows(jobs.bot_traffic_table(spark, ws)) == rows(jobs.hourly_traffic(src.clickstream).drop("window_day"))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_the_named_table_alone(spark, src, tmp_path, parts):
+    """One file or a folder of part files, with a table of a similar name beside it."""
+    src.clickstream.repartition(parts).write.parquet(str(tmp_path / "made"))
+    files = [f.removeprefix("file:") for f in spark.read.parquet(str(tmp_path / "made")).inputFiles()]
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    if parts == 1:
+        shutil.copy(files[0], feed / "clickstream.parquet")
+    else:
+        shutil.copytree(tmp_path / "made", feed / "clickstream.parquet")
+    shutil.copy(files[0], feed / "clickstream_sample.parquet")
+    jobs.start_bot_traffic(spark, str(feed), str(tmp_path / "ws")).awaitTermination()
+    expected = jobs.hourly_traffic(src.clickstream).drop("window_day")
+    assert rows(jobs.bot_traffic_table(spark, str(tmp_path / "ws"))) == rows(expected)
