@@ -59,8 +59,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,")
-        if len(stem) < len(word) and stem[-1:].isalnum():  # signs never merge with a letter or digit before them
-            ids = self[stem] + self._encoded(word[len(stem) :])
+        known = self.get(stem) if len(stem) < len(word) else None
+        if known and stem[-1].isalnum():  # signs never merge with a letter or digit before them
+            ids = known + self._encoded(word[len(stem) :])
         else:
             ids = self._encoded(word)
         self[word] = ids
