@@ -1,9 +1,7 @@
-"""Token ids of whole texts, encoded word by word with a bounded cache.
+"""Token ids of whole texts under a byte-level BPE tokenizer.
 
-A byte-level BPE tokenizer never merges across the start of a white-space run,
-so a text's ids are the ids of its words (each with the white space before it)
-put together.  Words repeat, texts don't: caching words makes encoding several
-times faster than calling the tokenizer on whole texts, with equal ids.
+Such a tokenizer never merges across the start of a white-space run, so a very
+long text is encoded in blocks that begin there, with the ids of the whole.
 """
 
 from __future__ import annotations
@@ -11,14 +9,13 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator
 
 import tiktoken
 
 #: The characters with Unicode's White_Space property, as a regular expression's class has them.
 WHITE_SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+BLOCK_START = re.compile(f"(?<=[^{WHITE_SPACE}])[{WHITE_SPACE}]")
 #: How byte-level BPE splits text before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,7 +31,7 @@ def byte_letters() -> dict[str, int]:
 
 
 def load(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer file, ready to encode single words fast.
+    """A byte-level BPE tokenizer file, ready to encode texts.
 
     The ids must rank the merges, as they do where each merge added the next id.
     """
@@ -50,50 +47,29 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-class WordIds(dict):
-    """Words with their ids, each encoded when it is first looked up."""
-
-    def __init__(self, path: str):
-        self.encoding = load(path)
-        self.special = tuple(self.encoding.special_tokens_set)
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        known = self.get(stem) if len(stem) < len(word) else None
-        if known and stem[-1].isalnum():  # signs never merge with a letter or digit before them
-            ids = known + self._encoded(word[len(stem) :])
-        else:
-            ids = self._encoded(word)
-        self[word] = ids
-        return ids
-
-    def _encoded(self, word: str) -> bytes:
-        if any(map(word.__contains__, self.special)):
-            ids = self.encoding.encode(word, allowed_special="all")
-        else:
-            ids = self.encoding.encode_ordinary(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class Encoder:
     """Encodes texts into buffers of little-endian unsigned 32-bit ids.
 
-    About ``cached_words`` words are remembered; then it starts afresh.
+    Texts longer than about ``block`` characters are encoded in blocks of that size.
     """
 
-    def __init__(self, path: str, cached_words: int = 700_000):
-        self.words, self.cached_words = WordIds(path), cached_words
+    def __init__(self, path: str, block: int = 1 << 20):
+        self.encoding, self.block = load(path), block
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for NULL or an empty text."""
-        return b"".join(self._blocks(text or ""))
-
-    def _blocks(self, text: str, block: int = 100_000) -> Iterator[bytes]:
-        words = WORD.findall(text)
-        for i in range(0, len(words), block):
-            if len(self.words) > self.cached_words:
-                self.words.clear()
-            yield b"".join(map(self.words.__getitem__, words[i : i + block]))
+        return b"".join(
+            self.encoding.encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False).tobytes()
+            for part in self._blocks(text or "")
+        )
+
+    def _blocks(self, text: str) -> Iterator[str]:
+        start = 0
+        while start < len(text):
+            cut = BLOCK_START.search(text, start + self.block)
+            end = cut.start() if cut else len(text)
+            yield text[start:end]
+            start = end
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -18,8 +18,9 @@ ODD = [
 ]
 
 
-def test_word_by_word_ids_equal_whole_text_ids():
-    encoder, whole = Encoder(tokenizer_path(), cached_words=50), Tokenizer.from_file(tokenizer_path())
+@pytest.mark.parametrize("block", [1, 50, 1 << 20])
+def test_ids_in_blocks_equal_whole_text_ids(block):
+    encoder, whole = Encoder(tokenizer_path(), block), Tokenizer.from_file(tokenizer_path())
     for text in ODD:
         expected = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
