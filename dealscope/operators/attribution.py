@@ -125,9 +125,19 @@ def attach_financials(ordered_views: DataFrame, financials: DataFrame) -> DataFr
 def attribute_orders(impressions: DataFrame, credits: DataFrame) -> DataFrame:
     """Credit each order to the impression of its deal on its parent page, same day.
 
-    Impressions without an order are kept with NULL order and money.
+    Impressions without an order are kept with NULL order and money.  Page and
+    day are the join keys, as in the join to the page context, so impressions
+    stay where that join put them.  The deal is compared as a range: Spark would
+    make an equality a third key and shuffle the impressions again.
     """
-    return impressions.join(credits, ["page_id", "deal_key", "log_date"], "left")
+    order = credits.select(
+        F.col("page_id").alias("_page"), F.col("log_date").alias("_day"), F.col("deal_key").alias("_deal"),
+        "order_id", *FINANCIAL_COLUMNS,
+    )
+    same_page = (F.col("page_id") == F.col("_page")) & (F.col("log_date") == F.col("_day"))
+    return impressions.join(order, same_page & F.col("deal_key").between(F.col("_deal"), F.col("_deal")), "left").drop(
+        "_page", "_day", "_deal"
+    )
 
 
 def join_page_context(shown: DataFrame, context: DataFrame) -> DataFrame:
@@ -155,9 +165,9 @@ def impression_details(sources: Sources, config: ReportConfig) -> DataFrame:
     """Bot-free deal impressions with page context, each credited order and its money.
 
     One row per impression, page type, header, campaign and credited order
-    (or NULL order).  Plan shape: the widget table, the largest input, is
-    shuffled once on ``(page_id, day)``; the order side is shuffled to match,
-    and the set-mode de-duplication runs on that same partitioning.
+    (or NULL order).  Impressions are shuffled on ``(page_id, day)`` for the join
+    to the page context; the order join and the set-mode de-duplication run on
+    that same partitioning.
     """
     seen = seen_impressions(sources, config)
     orders = ordered_deal_views(sources.deal_views, config, distinct=False)

@@ -37,6 +37,24 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/dealscope/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written to ``path``."""
+    files, place = _located(spark, path)
+    return files.exists(place)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run."""
+    files, place = _located(spark, path)
+    files.delete(place, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Name an intermediate result for later SQL steps of the session."""
     df.createOrReplaceTempView(name)
@@ -118,8 +136,7 @@ def replace_days(
         )
     clear_days(spark, target, df.schema, [d for d in days if d not in present], day_col)
     if own:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(own)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        discard(spark, own)
     return read_days(spark, target, df.schema, day_col, days)
 
 

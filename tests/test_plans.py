@@ -41,3 +41,21 @@ def test_daily_metrics_scan_the_widget_table_once(spark, sf_small):
     daily = metrics.daily_metrics(attribution.impression_details(src, CFG))
     text = daily._jdf.queryExecution().executedPlan().toString()
     assert text.count("ReadSchema: struct<log_date:date,content_name:string,content_type:string,page_id:bigint>") == 1
+
+
+def test_impressions_stay_in_place_after_the_page_join(spark, sf_small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        details = attribution.impression_details(Sources.from_parquet(spark, sf_small), CFG)
+        lines = details._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, line in enumerate(lines) if "content_type:string,page_id:bigint" in line)
+    depth, above = len(lines[scan]) - len(lines[scan].lstrip(" :+-")), []
+    for line in reversed(lines[:scan]):  # the nodes that the scan's rows pass through
+        if (here := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth = here
+            above.append(line)
+    shuffles = [line.split("hashpartitioning(")[1].split("#")[0] for line in above if "Exchange" in line]
+    assert shuffles == ["content_name", "page_id"]
