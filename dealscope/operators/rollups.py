@@ -89,6 +89,38 @@ def category_daily_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def campaign_share_of_deal_day(report: DataFrame) -> DataFrame:
+    """Each campaign's share of a deal-day's impressions, orders and gross bookings; NULL where the total is 0."""
+    shares = [
+        F.try_divide(F.sum(f"in_campaign_{m}").cast("double"), F.max(f"total_{m}").cast("double")).alias(f"{m}_share")
+        for m in ("impressions", "orders", "gb")
+    ]
+    return report.groupBy("log_date", "content_name", "page_campaign").agg(*shares)
+
+
+def campaign_lift(report: DataFrame, funnel: DataFrame, config: ReportConfig) -> DataFrame:
+    """Orders of each campaign's deals against what those deals' other days would have brought.
+
+    ``funnel`` has impressions and orders per deal-day.  A deal's other days are all
+    its days less those on which the campaign featured it, so sums per deal are
+    enough and no deal-day meets another.  Deals featured on all of their days say
+    nothing and are left out.
+    """
+    days, measures = F.count("*"), ("impressions", "orders")
+    featured = report.where(F.col("page_campaign") != config.label).select("page_campaign", "content_name", "log_date")
+    pairs = (
+        featured.distinct().join(funnel, ["log_date", "content_name"]).groupBy("page_campaign", "content_name")
+        .agg(days.alias("deal_days"), *(F.sum(m).alias(m) for m in measures))
+    )
+    deals = funnel.groupBy("content_name").agg(days.alias("all_days"), *(F.sum(m).alias(f"all_{m}") for m in measures))
+    rate = F.try_divide(F.col("all_orders") - F.col("orders"), F.col("all_impressions") - F.col("impressions"))
+    lifted = pairs.join(deals, "content_name").where("all_days > deal_days").groupBy("page_campaign").agg(
+        F.count("*").alias("deals"), *(F.sum(c).alias(c) for c in ("deal_days", *measures)),
+        F.sum(F.col("impressions") * rate).alias("expected_orders"),
+    )
+    return lifted.withColumn("lift", F.try_divide("orders", "expected_orders"))
+
+
 def top_k(df: DataFrame, partition_by: list[str], order_by: list, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in the given order, numbered from 1."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)

@@ -48,6 +48,16 @@ def category_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.category_daily_totals(_report(spark, source_dir))
 
 
+def campaign_share_of_deal_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's share of every deal-day, for charts of rates."""
+    return rollups.campaign_share_of_deal_day(_report(spark, source_dir))
+
+
+def campaign_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether campaigns help: orders of featured deals against those deals' other days."""
+    return rollups.campaign_lift(_report(spark, source_dir), deal_funnel(spark, source_dir), DEFAULT_CONFIG)
+
+
 def top_deals_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten deals with the most impressions on each reported day."""
     return rollups.top_deals_per_day(report.deal_day_totals(_metrics(spark, source_dir), DEFAULT_CONFIG), 10)
@@ -141,3 +151,27 @@ SELECT i.log_date, i.content_name, CAST(COUNT(DISTINCT i.page_id) AS BIGINT) AS
 FROM impressions i LEFT JOIN opens o
   ON o.page_id = i.page_id AND o.log_date = i.log_date AND o.content_name = i.content_name
 GROUP BY i.log_date, i.content_name"""
+
+CAMPAIGN_SHARE_OF_DEAL_DAY_SQL = _REPORT + """
+SELECT log_date, content_name, page_campaign,
+       CAST(SUM(in_campaign_impressions) AS DOUBLE) / nullif(MAX(total_impressions), 0) AS impressions_share,
+       CAST(SUM(in_campaign_orders) AS DOUBLE) / nullif(MAX(total_orders), 0) AS orders_share,
+       CAST(SUM(in_campaign_gb) AS DOUBLE) / nullif(CAST(MAX(total_gb) AS DOUBLE), 0) AS gb_share
+FROM report GROUP BY log_date, content_name, page_campaign"""
+
+CAMPAIGN_LIFT_SQL = f"WITH report AS (\n{CAMPAIGN_REPORT_SQL}\n),\nfunnel AS (\n{DEAL_FUNNEL_SQL}\n)" + """,
+featured AS (SELECT DISTINCT page_campaign, content_name, log_date FROM report WHERE page_campaign <> 'NO CAMPAIGN'),
+days AS (
+  SELECT p.page_campaign, content_name, f.impressions, f.orders,
+         (p.page_campaign, content_name, f.log_date) IN (SELECT (page_campaign, content_name, log_date) FROM featured) AS own
+  FROM (SELECT DISTINCT page_campaign, content_name FROM featured) p JOIN funnel f USING (content_name)),
+pairs AS (
+  SELECT page_campaign, content_name, COUNT(*) FILTER (WHERE own) AS deal_days,
+         SUM(impressions) FILTER (WHERE own) AS impressions, SUM(orders) FILTER (WHERE own) AS orders,
+         SUM(orders) FILTER (WHERE NOT own) / SUM(impressions) FILTER (WHERE NOT own) AS other_rate
+  FROM days GROUP BY page_campaign, content_name HAVING NOT bool_and(own))
+SELECT page_campaign, COUNT(*) AS deals, CAST(SUM(deal_days) AS BIGINT) AS deal_days,
+       CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(orders) AS BIGINT) AS orders,
+       CAST(SUM(impressions * other_rate) AS DOUBLE) AS expected_orders,
+       SUM(orders) / nullif(SUM(impressions * other_rate), 0) AS lift
+FROM pairs GROUP BY page_campaign"""

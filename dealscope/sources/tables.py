@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,11 +95,17 @@ def _partition_value(day) -> str:
 
 
 def clear_days(spark: SparkSession, target: str, schema: T.StructType, days: Iterable, day_col: str) -> None:
-    """Overwrite the given day partitions with empty ones."""
+    """Overwrite the given day partitions with empty ones.
+
+    Days without a partition are empty already.  A table that isn't there yet gets
+    one, so that it can be read.
+    """
     data_schema = T.StructType([f for f in schema.fields if f.name != day_col])
     empty = spark.createDataFrame([], data_schema)
-    for day in days:
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{target}/{day_col}={_partition_value(day)}")
+    folders = [f"{target}/{day_col}={_partition_value(day)}" for day in days]
+    stale = [f for f in folders if table_exists(spark, f)] if table_exists(spark, target) else folders[:1]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda folder: empty.coalesce(1).write.mode("overwrite").parquet(folder), stale))
 
 
 def replace_days(
@@ -153,7 +160,9 @@ def read_days(spark: SparkSession, target: str, schema: T.StructType, day_col: s
     pattern = f"{target}/{day_col}={{{','.join(values)}}}"
     try:
         df = spark.read.schema(schema).option("basePath", target).parquet(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 

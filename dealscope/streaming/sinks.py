@@ -7,10 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from dealscope.sources.schemas import SCHEMAS
-from dealscope.sources.tables import read_daily, read_days, replace_days
+from dealscope.sources.tables import read_daily, read_days, replace_days, table_exists
 
 FEED_COLUMN = "_feed"
 
@@ -107,10 +106,9 @@ class LandAndRecompute:
             batch.unpersist()
 
     def table(self, spark: SparkSession) -> DataFrame:
-        try:
-            return read_daily(spark, self.output, self.output_schema)
-        except AnalysisException:
+        if not table_exists(spark, self.output):
             return spark.createDataFrame([], self.output_schema)
+        return read_daily(spark, self.output, self.output_schema)
 
 
 def utc_day(ts: F.Column) -> F.Column:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dealscope.plans import estimates, pipeline, quality, rollups
+from dealscope.plans import audit, estimates, pipeline, quality, rollups
 from dealscope.streaming import queries as streams
 from tests.oracle import assert_same_rows, duckdb_connection
 
@@ -37,6 +37,10 @@ CASES = [
     (rollups.top_deals_per_day, rollups.TOP_DEALS_PER_DAY_SQL),
     (rollups.top_campaigns_per_category, rollups.TOP_CAMPAIGNS_PER_CATEGORY_SQL),
     (rollups.deal_funnel, rollups.DEAL_FUNNEL_SQL),
+    (rollups.campaign_share_of_deal_day, rollups.CAMPAIGN_SHARE_OF_DEAL_DAY_SQL),
+    (audit.feed_completeness, audit.FEED_COMPLETENESS_SQL),
+    (audit.order_reconciliation, audit.ORDER_RECONCILIATION_SQL),
+    (audit.report_restatements, audit.REPORT_RESTATEMENTS_SQL),
     (quality.unattributed_orders, quality.UNATTRIBUTED_ORDERS_SQL),
     (quality.mixed_bot_pages, quality.MIXED_BOT_PAGES_SQL),
     (quality.multi_campaign_pages, quality.MULTI_CAMPAIGN_PAGES_SQL),
@@ -63,6 +67,9 @@ CASES = [
 # The multi-table pipeline queries also run on the copy with NULLs and repeated keys.
 ODD_CASES = [c for c in CASES if c[0].__module__ != streams.__name__][:20] + [
     (rollups.deal_funnel, rollups.DEAL_FUNNEL_SQL),
+    (audit.feed_completeness, audit.FEED_COMPLETENESS_SQL),
+    (audit.order_reconciliation, audit.ORDER_RECONCILIATION_SQL),
+    (audit.report_restatements, audit.REPORT_RESTATEMENTS_SQL),
     (quality.unattributed_orders, quality.UNATTRIBUTED_ORDERS_SQL),
 ]
 
@@ -81,3 +88,15 @@ def test_matches_sql_small(spark, sf_small, case):
 def test_matches_sql_odd(spark, odd_dir, case):
     fn, sql = case
     assert_same_rows(fn(spark, odd_dir), duckdb_connection(odd_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_campaign_lift_matches_sql(spark, request, folder):
+    """Sums of fractions depend on their order in the last digits, so they are compared closely, not exactly."""
+    folder = request.getfixturevalue(folder)
+    found = {r[0]: tuple(r[1:]) for r in rollups.campaign_lift(spark, folder).collect()}
+    expected = {r[0]: tuple(r[1:]) for r in duckdb_connection(folder).execute(rollups.CAMPAIGN_LIFT_SQL).fetchall()}
+    assert found.keys() == expected.keys()
+    for campaign, values in expected.items():
+        for got, value in zip(found[campaign], values, strict=True):
+            assert got == (value if value is None else pytest.approx(value, rel=1e-12)), campaign
