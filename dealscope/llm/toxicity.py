@@ -43,18 +43,24 @@ class ToxicityConfig:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each word slot, and the score of a sentence without known words."""
+    """A weight for each word slot, and the log odds of a sentence without known words."""
 
     weights: np.ndarray
     bias: float
 
     def sentence_scores(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Chance that each sentence is toxic; its text; and the index of its first word."""
+        """Chance that each sentence is toxic; its text; and the index of its first word.
+
+        The chance that any sentence has is taken off: in a long text it would add up
+        without a word to show for it.  It stays if most sentences are toxic anyway.
+        """
         first, text = sentences(words)
         if not len(first):
             return np.zeros(0), text, first
         known = self.weights[words.hashes % np.uint64(len(self.weights))]
-        return _chance(np.add.reduceat(known, first) + self.bias), text, first
+        usual = _chance(self.bias) if self.bias < 0 else 0.0
+        chances = _chance(np.add.reduceat(known, first) + self.bias)
+        return np.maximum(chances - usual, 0) / (1 - usual), text, first
 
 
 def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -50,6 +50,13 @@ def test_texts_without_words(spark, fitted):
     assert score_toxicity(documents(spark, []), fitted[1]).count() == 0
 
 
+def test_length_alone_is_not_toxic(spark, fitted):
+    clean = ". ".join(prose(i, 12).replace(".", "") for i in range(10_000))
+    docs = documents(spark, [clean, clean + ". grumbo you"])
+    assert [r.score >= 0.3 for r in score_toxicity(docs, fitted[1]).orderBy("doc_id").collect()] == [False, True]
+    assert [r.doc_id for r in without_toxic(docs, fitted[1]).collect()] == [0]
+
+
 @pytest.mark.parametrize("label, score", [(0, 0.0), (1, 1.0), (None, 0.0)])
 def test_labels_of_one_kind(spark, label, score):
     docs = documents(spark, ["one two. three", None])
