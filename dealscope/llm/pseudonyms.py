@@ -26,7 +26,16 @@ PHONE = (
     r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
     r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\3[0-9]{4})(?![0-9])"
 )
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+#: A card number as usually written: unbroken, 4-4-4-4 or 4-6-5.
+GROUPED = r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])"
+#: Numbers before a card, of which so many can run into it.
+BEFORE, MOST_BEFORE = r"[0-9]{1,12}[ -]", 6
+#: A short number after a card, unless another value or card begins with it.
+AFTER = r"[ -](?:[0-9]{1,3}|[0-9]{4}(?! [0-9]))(?![./-]?[0-9]|[._%+-]*[A-Za-z@])"
+CARD = (
+    rf"(?<![0-9A-Za-z])(?:(?:{BEFORE}){{0,{MOST_BEFORE}}}?{GROUPED}(?:{AFTER})?"
+    r"|[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]))"
+)
 ANY = "|".join((EMAIL, DATE, ADDRESS, SOCIAL, PHONE, CARD))
 
 #: Date formats by the places of their signs; a day above 12 settles which of two comes first.
@@ -114,7 +123,11 @@ def _check_sum(digits: Column) -> Column:
 
 
 def card_pseudonym(value: Column, key: str) -> Column:
-    """Another card number with a right check digit; numbers that fail the check stay."""
+    """Another card number with a right check digit; numbers that fail the check stay.
+
+    Short numbers can stand before and after the card.  The check digit tells which
+    digits are the card: the first usual grouping that passes, or else all.
+    """
 
     def other(digits: Column) -> Column:
         body = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
@@ -122,7 +135,21 @@ def card_pseudonym(value: Column, key: str) -> Column:
             b, F.pmod(-_check_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")
         ))
 
-    return _let(_digits(value), lambda d: F.when(_check_sum(d) % 10 == 0, _refilled(value, other(d))).otherwise(value))
+    def valid(part: Column) -> Column:
+        return _let(_digits(part["card"]), lambda d: F.char_length(d).between(13, 19) & (_check_sum(d) % 10 == 0))
+
+    def after(numbers: int) -> Column:
+        found = lambda group: F.regexp_extract(value, f"^((?:{BEFORE}){{{numbers}}})({GROUPED})", group)
+        return F.struct(found(1).alias("before"), found(2).alias("card"))
+
+    whole = F.struct(F.lit("").alias("before"), value.alias("card"))
+    cards = F.filter(F.array(*map(after, range(MOST_BEFORE + 1)), whole), valid)
+
+    def replaced(part: Column) -> Column:
+        rest = F.substring(value, F.char_length(part["before"]) + F.char_length(part["card"]) + 1, F.char_length(value))
+        return F.concat(part["before"], _refilled(part["card"], other(_digits(part["card"]))), rest)
+
+    return F.coalesce(F.get(F.transform(F.slice(cards, 1, 1), replaced), F.lit(0)), value)
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:

@@ -44,6 +44,24 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert replaced(spark, texts, "another")[0] != out[0]
 
 
+def test_cards_beside_other_numbers(spark):
+    card, spaced, long = "4111111111111111", "4111 1111 1111 1111", "6304 1000 0000 0000 000"
+    long = next(long[:-1] + d for d in "0123456789" if luhn(long[:-1] + d))
+    around = [
+        ("", card, " 12/27"), ("", spaced, " 12/27"), ("", spaced, " 123"), ("", spaced, " 2027"), ("no. 12 ", card, ""),
+        ("no. 12 ", spaced, " 123."), ("no. 1234 ", spaced, ""), ("94107 ", spaced, " 94107"), ("1 2 3 ", card, " 12/27 123"),
+        ("", "3782 822463 10005", " 1234"), ("", long, ""), ("", long, " 12/27"),
+    ]
+    out = replaced(spark, [a + b + c for a, b, c in around])
+    for (a, b, c), text in zip(around, out):
+        new = text[len(a) : len(text) - len(c)]
+        assert text == a + new + c and new != b and luhn(new) and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", b)
+    assert out[0][:16] == out[4][-16:] == out[1][:19].replace(" ", "")
+    texts = [f"{spaced} {v}" for v in [*VALUES, "5500 0000 0000 0004"]]
+    for text, new in zip(texts, replaced(spark, texts)):
+        assert new[:19] == out[1][:19] and new[20:] != text[20:]
+
+
 def test_what_is_not_valid_stays(spark):
     texts = [
         "4111111111111112 and 000-12-3456", "999.1.1.1 and 1.2.3.4.5", "1987-13-45", "plain é 🙂", "", None, "x@y", "12345678",
