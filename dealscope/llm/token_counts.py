@@ -1,4 +1,7 @@
-"""Token counts of a unigram tokenizer without building the tokens.
+"""Token counts of documents.
+
+A model file's own rules count its tokens, whatever its kind.  For plain unigram
+vocabularies there is a counter that doesn't build the tokens.
 
 A unigram tokenizer picks the split of a text whose pieces have the highest
 total score.  Aho-Corasick finds every vocabulary piece that ends at each
@@ -121,7 +124,24 @@ def token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def model_token_counts(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` (doc_id, text) as (doc_id, tokens), as the SentencePiece model file at ``path`` splits whole texts."""
+    with open(path, "rb") as file:
+        stored_model = file.read()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_proto=stored_model)
+        for batch in batches:
+            counts = pa.array((len(model.encode(x.as_py() or "")) for x in batch[1]), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch[0], counts], names=["doc_id", "tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        count, "doc_id long, tokens long"
+    )
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Unigram token count of every document's whole text."""
-    vocabulary = Vocabulary.from_sentencepiece(tokenizer_path(name="piece_bpe_32k.model"))
-    return token_counts(read_table(spark, folder, "documents"), vocabulary)
+    """Token count of every document's whole text under a BPE model."""
+    return model_token_counts(read_table(spark, folder, "documents"), tokenizer_path(name="piece_bpe_32k.model"))

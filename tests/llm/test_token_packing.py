@@ -2,12 +2,15 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, normalizers
 
 from dealscope.llm.best_fit_packing import best_fit_decreasing, packed_rows
 from dealscope.llm.binary_packing import binary_pieces, piece_lengths, write_buckets
-from dealscope.llm.token_counts import Counter, Vocabulary, token_counts
+from dealscope.llm.token_counts import Counter, Vocabulary, document_token_counts, token_counts
 from dealscope.llm.token_ids import Encoder, tokenizer_path
 from tests.llm.rows import documents, prose
 
@@ -116,6 +119,13 @@ def test_document_counts_by_a_model_file(spark):
     assert found == {i: len(model.encode(t).ids) if t else 0 for i, t in enumerate(ODD)}
 
 
+def test_document_counts_are_those_of_the_model(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": range(len(ODD)), "text": ODD}), tmp_path / "documents.parquet")
+    found = {r.doc_id: r.tokens for r in document_token_counts(spark, str(tmp_path)).collect()}
+    model = SentencePieceProcessor(model_file=tokenizer_path(name="piece_bpe_32k.model"))
+    assert found == {i: len(model.encode(t)) if t else 0 for i, t in enumerate(ODD)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert binary_pieces(none, tokenizer_path()).count() == 0
