@@ -23,6 +23,7 @@ from dealscope.llm.storage import read_table
 
 FRAMES = "frames array<binary>"
 _CONTINUING = bytes(range(0x80, 0xC0))
+_DECOMPRESSOR = zstandard.ZstdDecompressor()  # large, so shared by all texts of a task
 
 
 @dataclass(frozen=True)
@@ -87,12 +88,12 @@ class Frames:
     def __init__(self, frames: Sequence[bytes]):
         self.frames = frames
         self.starts = [0, *accumulate(zstandard.frame_content_size(frame) for frame in frames)]
-        self.decompressor, self.read = zstandard.ZstdDecompressor(), (-1, b"")
+        self.read = -1, b""
 
     def part(self, i: int) -> bytes:
         """Frame ``i``, decompressed; the last one read is kept."""
         if self.read[0] != i:
-            self.read = i, self.decompressor.decompress(self.frames[i])
+            self.read = i, _DECOMPRESSOR.decompress(self.frames[i])
         return self.read[1]
 
     def stream(self, start: int = 0, end: int | None = None) -> Iterator[bytes]:
@@ -237,11 +238,14 @@ def with_digests(rearranged: DataFrame, config: MiddleConfig = MiddleConfig()) -
 
     @F.arrow_udf("output_sha256 string, restored_sha256 string")
     def digests(frames: pa.Array, forms: pa.Array) -> pa.Array:
-        texts = [Frames(f) for f in frames.to_pylist()]
-        return pa.StructArray.from_arrays([
-            pa.array([sha256(text.stream()) for text in texts], pa.string()),
-            pa.array([sha256(original(t, form, config)) for t, form in zip(texts, forms.to_pylist())], pa.string()),
-        ], names=["output_sha256", "restored_sha256"])
+        found = []
+        for parts, form in zip(frames, forms.to_pylist()):
+            text = Frames(parts.as_py())
+            found.append((sha256(text.stream()), sha256(original(text, form, config))))
+        outputs, restored = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(outputs, pa.string()), pa.array(restored, pa.string())], names=["output_sha256", "restored_sha256"]
+        )
 
     kept = [name for name in rearranged.columns if name != "frames"]
     return rearranged.select(*kept, digests("frames", "form").alias("digests")).select(*kept, "digests.*")
