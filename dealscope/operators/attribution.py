@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
@@ -90,16 +90,40 @@ def deal_widgets(widgets: DataFrame, config: ReportConfig) -> DataFrame:
     return scan_days(df, "log_date", config.start, config.end).select("log_date", "content_name", "page_id")
 
 
-def resolve_deals(shown: DataFrame, deals: DataFrame) -> DataFrame:
-    """Add the deal key of each permalink; unknown permalinks drop out.
+def resolve_deals(ordered: DataFrame, deals: DataFrame, all_keys: bool = False) -> DataFrame:
+    """Give ordered deal views the permalink of their deal; orders of unknown deals drop out.
 
-    A relaunched deal keeps its permalink under a second key, so a permalink
-    can match twice.  The catalog is a dimension table: Spark broadcasts it
-    when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
-    and falls back to a shuffle join (with adaptive skew splitting) when not.
+    Impressions know only the permalink.  Looking it up here, for the few views with
+    an order, spares shuffling every impression by deal name.  A relaunched deal has
+    one permalink under several keys, and its impressions stand for each of them:
+    with ``all_keys``, the keys without an order on a page add rows without one there.
     """
-    catalog = deals.select(F.col("permalink").alias("content_name"), "deal_key")
-    return shown.join(catalog, "content_name", "inner")
+    same_name = Window.partitionBy("permalink")
+    catalog = deals.select(
+        "deal_key", F.col("permalink").alias("content_name"),
+        *([F.size(F.collect_set("deal_key").over(same_name)).alias("_keys")] if all_keys else []),
+    )
+    named = ordered.join(catalog, "deal_key", "inner")
+    if not all_keys:
+        return named
+    shown = Window.partitionBy("page_id", "log_date", "content_name")
+    first = F.row_number().over(shown.orderBy("deal_key")) == 1
+    without = F.when(first, F.col("_keys") - F.size(F.collect_set("deal_key").over(shown))).otherwise(0)
+    rows = F.concat(F.array(F.lit(True)), F.array_repeat(F.lit(False), F.col("_without")))
+    named = named.withColumn("_without", without).withColumn("_ordered", F.explode(rows))
+    return named.select(
+        "page_id", "log_date", "content_name",
+        *(F.when(F.col("_ordered"), F.col(c)).alias(c) for c in ("order_id", *FINANCIAL_COLUMNS)),
+    )
+
+
+def known_deals(df: DataFrame, deals: DataFrame) -> DataFrame:
+    """Rows whose permalink is in the deal catalog.
+
+    Best applied after aggregation, when few rows are left.  Spark broadcasts the
+    catalog if its measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    return df.join(deals.select(F.col("permalink").alias("content_name")), "content_name", "left_semi").select(*df.columns)
 
 
 def attach_financials(ordered_views: DataFrame, financials: DataFrame) -> DataFrame:
@@ -125,19 +149,19 @@ def attach_financials(ordered_views: DataFrame, financials: DataFrame) -> DataFr
 def attribute_orders(impressions: DataFrame, credits: DataFrame) -> DataFrame:
     """Credit each order to the impression of its deal on its parent page, same day.
 
-    Impressions without an order are kept with NULL order and money.  Page and
-    day are the join keys, as in the join to the page context, so impressions
-    stay where that join put them.  The deal is compared as a range: Spark would
-    make an equality a third key and shuffle the impressions again.
+    Impressions without an order are kept with NULL order and money; ``credited``
+    tells those that met no row of ``credits``.  Page and day are the join keys, as in
+    the join to the page context, so impressions stay where that join put them.  The
+    deal is compared as a range: Spark would make an equality a third key and shuffle
+    the impressions again.
     """
     order = credits.select(
-        F.col("page_id").alias("_page"), F.col("log_date").alias("_day"), F.col("deal_key").alias("_deal"),
+        F.col("page_id").alias("_page"), F.col("log_date").alias("_day"), F.col("content_name").alias("_deal"),
         "order_id", *FINANCIAL_COLUMNS,
     )
     same_page = (F.col("page_id") == F.col("_page")) & (F.col("log_date") == F.col("_day"))
-    return impressions.join(order, same_page & F.col("deal_key").between(F.col("_deal"), F.col("_deal")), "left").drop(
-        "_page", "_day", "_deal"
-    )
+    joined = impressions.join(order, same_page & F.col("content_name").between(F.col("_deal"), F.col("_deal")), "left")
+    return joined.withColumn("credited", F.col("_deal").isNotNull()).drop("_page", "_day", "_deal")
 
 
 def join_page_context(shown: DataFrame, context: DataFrame) -> DataFrame:
@@ -153,24 +177,36 @@ def join_page_context(shown: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def seen_impressions(sources: Sources, config: ReportConfig) -> DataFrame:
-    """Human deal impressions in the range with their page context and deal key."""
+    """Human impressions in the range with their page context, of deals outside the catalog too."""
     clicks = human_clickstream(sources.clickstream, config, distinct=False)
     pages = route_page_views(sources.page_views, sources.page_views_archive, config)
     context = dedupe(page_context(pages, clicks, distinct=False), "context", config, "event_date")
-    shown = resolve_deals(deal_widgets(sources.widget_contents, config), sources.deals)
-    return join_page_context(shown, context)
+    return join_page_context(deal_widgets(sources.widget_contents, config), context)
+
+
+def credited_impressions(sources: Sources, config: ReportConfig, all_keys: bool = False) -> DataFrame:
+    """``seen_impressions`` with each credited order and its money, or NULL ones.
+
+    Impressions are shuffled once, on ``(page_id, day)``, for the join to the page
+    context; the order join and the set-mode de-duplication run on that same
+    partitioning.  Aggregate these rows first and drop unknown deals afterwards.
+    """
+    orders = ordered_deal_views(sources.deal_views, config, distinct=False)
+    credits = resolve_deals(attach_financials(orders, sources.order_financials), sources.deals, all_keys)
+    rows = attribute_orders(seen_impressions(sources, config), credits)
+    return dedupe(rows.select(*DETAIL_COLUMNS, *(["credited"] if all_keys else [])), "details", config, "log_date")
 
 
 def impression_details(sources: Sources, config: ReportConfig) -> DataFrame:
-    """Bot-free deal impressions with page context, each credited order and its money.
+    """Bot-free impressions of catalog deals with page context, each credited order and its money.
 
     One row per impression, page type, header, campaign and credited order
-    (or NULL order).  Impressions are shuffled on ``(page_id, day)`` for the join
-    to the page context; the order join and the set-mode de-duplication run on
-    that same partitioning.
+    (or NULL order).  Where repeats are kept, an impression of a relaunched deal
+    counts once for each of the deal's keys.
     """
-    seen = seen_impressions(sources, config)
-    orders = ordered_deal_views(sources.deal_views, config, distinct=False)
-    credits = attach_financials(orders, sources.order_financials)
-    details = attribute_orders(seen, credits).select(*DETAIL_COLUMNS)
-    return dedupe(details, "details", config, "log_date")
+    details = credited_impressions(sources, config, all_keys=True)
+    if config.duplicates == "set":
+        return known_deals(details.select(*DETAIL_COLUMNS), sources.deals)
+    catalog = sources.deals.groupBy(F.col("permalink").alias("content_name")).agg(F.count("*").cast("int").alias("_keys"))
+    copies = F.explode(F.array_repeat(F.lit(0), F.when(F.col("credited"), 1).otherwise(F.col("_keys")))).alias("_copy")
+    return details.join(catalog, "content_name").select("*", copies).select(*DETAIL_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
 from dealscope.functions.expressions import MICROS_PER_HOUR, utc_day_start_micros
-from dealscope.operators.attribution import impression_details, route_page_views, scan_days, seen_impressions
+from dealscope.operators.attribution import credited_impressions, route_page_views, scan_days, seen_impressions
 from dealscope.operators.metrics import deal_category_lookup
 from dealscope.sources.catalog import Sources
 from dealscope.sources.schemas import DAY_COLUMNS, FEEDS, SUMMED_MONEY
@@ -73,7 +73,7 @@ def order_reconciliation(sources: Sources, config: ReportConfig) -> DataFrame:
         .select("log_date", "content_name").distinct().withColumn("campaigned", F.lit(True))
     )
     credits = (
-        impression_details(sources, config).where("order_id IS NOT NULL")
+        credited_impressions(sources, config).where("order_id IS NOT NULL")
         .join(categories, "content_name", "left").join(campaigned, ["log_date", "content_name"], "left")
     )
     reported = ~anomaly & F.col("campaigned") & F.col("categories").isNotNull()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
 from dealscope.functions.expressions import in_range, money_sum
-from dealscope.operators.attribution import impression_details
+from dealscope.operators.attribution import credited_impressions
 from dealscope.operators.dedupe import dedupe
 from dealscope.operators.metrics import DAILY_COLUMNS, GROUP_COLUMNS, attach_category
 from dealscope.sources.catalog import Sources
@@ -35,7 +35,7 @@ def approx_daily_metrics(details: DataFrame, rsd: float = DEFAULT_RSD) -> DataFr
 
 def approx_deal_metrics(sources: Sources, config: ReportConfig, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Deal metrics whose impressions and orders are estimates; rows, keys and money are exact."""
-    daily = approx_daily_metrics(impression_details(sources, config), rsd)
+    daily = approx_daily_metrics(credited_impressions(sources, config), rsd)
     return dedupe(attach_category(daily, sources.deals, sources.deal_attributes), "metrics", config, "log_date")
 
 

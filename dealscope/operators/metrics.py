@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from dealscope.config import ReportConfig
 from dealscope.functions.expressions import money_sum
-from dealscope.operators.attribution import impression_details
+from dealscope.operators.attribution import credited_impressions
 from dealscope.operators.dedupe import dedupe
 from dealscope.sources.catalog import Sources
 from dealscope.sources.schemas import MONEY_COLUMNS
@@ -61,7 +61,8 @@ def attach_category(daily: DataFrame, deals: DataFrame, attributes: DataFrame) -
     """Give each daily row the category of every attribute row of its permalink's deals.
 
     The category is joined after aggregation: a deal with two categories gets
-    two rows (each with the full measures) and a deal without one is dropped.
+    two rows (each with the full measures), and a deal without one, or outside the
+    catalog, is dropped.
     """
     lookup = deal_category_lookup(deals, attributes, distinct=False).select(
         F.col("permalink").alias("content_name"), "category"
@@ -71,6 +72,6 @@ def attach_category(daily: DataFrame, deals: DataFrame, attributes: DataFrame) -
 
 def deal_metrics(sources: Sources, config: ReportConfig) -> DataFrame:
     """Six measures per day, deal, category, header and campaign."""
-    daily = daily_metrics(impression_details(sources, config))
+    daily = daily_metrics(credited_impressions(sources, config))
     metrics = attach_category(daily, sources.deals, sources.deal_attributes)
     return dedupe(metrics, "metrics", config, "log_date")

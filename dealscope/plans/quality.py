@@ -14,7 +14,7 @@ from dealscope.sources.tables import scratch_dir
 def unattributed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered deal views that credit no impression."""
     src = sources(spark, source_dir)
-    details = attribution.impression_details(src, DEFAULT_CONFIG)
+    details = attribution.credited_impressions(src, DEFAULT_CONFIG)
     ordered = attribution.ordered_deal_views(src.deal_views, DEFAULT_CONFIG)
     return quality.unattributed_orders(ordered, details)
 

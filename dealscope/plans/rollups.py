@@ -72,7 +72,7 @@ def deal_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impressions, opening pages and orders per deal-day."""
     src = sources(spark, source_dir)
     seen = attribution.seen_impressions(src, DEFAULT_CONFIG)
-    return rollups.deal_funnel(seen, src.deal_views, src.deals, DEFAULT_CONFIG)
+    return attribution.known_deals(rollups.deal_funnel(seen, src.deal_views, src.deals, DEFAULT_CONFIG), src.deals)
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------

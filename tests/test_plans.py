@@ -23,7 +23,7 @@ def test_no_cartesian_product_or_python(plan):
 
 def test_filters_and_columns_reach_the_scans(spark, sf_small):
     src = Sources.from_parquet(spark, sf_small)
-    details = attribution.impression_details(src, CFG)
+    details = attribution.credited_impressions(src, CFG)
     text = details._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(content_type), IsNotNull(log_date), EqualTo(content_type,deal)" in text
     assert "PushedFilters: [IsNotNull(bot_ind), IsNotNull(event_date), EqualTo(bot_ind,0)" in text
@@ -32,22 +32,22 @@ def test_filters_and_columns_reach_the_scans(spark, sf_small):
 
 def test_daily_metrics_has_no_row_expansion(spark, sf_small):
     src = Sources.from_parquet(spark, sf_small)
-    daily = metrics.daily_metrics(attribution.impression_details(src, CFG))
+    daily = metrics.daily_metrics(attribution.credited_impressions(src, CFG))
     assert "Expand" not in daily._jdf.queryExecution().executedPlan().toString()
 
 
 def test_daily_metrics_scan_the_widget_table_once(spark, sf_small):
     src = Sources.from_parquet(spark, sf_small)
-    daily = metrics.daily_metrics(attribution.impression_details(src, CFG))
+    daily = metrics.daily_metrics(attribution.credited_impressions(src, CFG))
     text = daily._jdf.queryExecution().executedPlan().toString()
     assert text.count("ReadSchema: struct<log_date:date,content_name:string,content_type:string,page_id:bigint>") == 1
 
 
-def test_impressions_stay_in_place_after_the_page_join(spark, sf_small):
+def test_impressions_are_shuffled_once(spark, sf_small):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
     try:
-        details = attribution.impression_details(Sources.from_parquet(spark, sf_small), CFG)
+        details = attribution.credited_impressions(Sources.from_parquet(spark, sf_small), CFG)
         lines = details._jdf.queryExecution().executedPlan().toString().split("\n")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
@@ -58,4 +58,4 @@ def test_impressions_stay_in_place_after_the_page_join(spark, sf_small):
             depth = here
             above.append(line)
     shuffles = [line.split("hashpartitioning(")[1].split("#")[0] for line in above if "Exchange" in line]
-    assert shuffles == ["content_name", "page_id"]
+    assert shuffles == ["page_id"]
