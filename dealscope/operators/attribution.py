@@ -1,17 +1,17 @@
 """From raw traffic to impression details: bot removal, page context and same-day order credit.
 
 Attribution is same-day: a click, the page view, the deal shown on it and the
-deal page opened from it must share one date, so every join carries the day
-as a key next to the page id.  That keeps days independent (a range load is
-the union of its day loads) and gives the joins a high-cardinality key that
-spreads a hot deal across the cluster.
+deal page opened from it must share one date, so every join compares the day
+next to the page id.  That keeps days independent (a range load is the union
+of its day loads), and the page id spreads a hot deal across the cluster.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
@@ -62,18 +62,28 @@ def route_page_views(current: DataFrame, archive: DataFrame, config: ReportConfi
 
     Days from the cutover on come from the current table and earlier days from
     the archive; stray rows of the other era's days are ignored.  Repeats are kept.
+    A table without days in the range isn't read.
     """
-    cur = current.where(in_range("event_date", max(config.start, config.cutover), config.end))
-    old = archive.where(
-        (F.col("event_date") >= F.lit(config.start)) & (F.col("event_date") < F.lit(config.cutover))
-        & (F.col("event_date") <= F.lit(config.end))
-    )
-    return cur.select(*PAGE_COLUMNS).unionByName(old.select(*PAGE_COLUMNS))
+    before = config.cutover - dt.timedelta(days=1)
+    eras = [(archive, config.start, min(config.end, before)), (current, max(config.start, config.cutover), config.end)]
+    parts = [pages.where(in_range("event_date", start, end)) for pages, start, end in eras if start <= end]
+    return reduce(DataFrame.unionByName, (part.select(*PAGE_COLUMNS) for part in parts))
+
+
+def same_page_and_day(page: str, day: str) -> Column:
+    """Join condition: ``page`` is the other side's ``_page`` and ``day`` its ``_day``.
+
+    The page alone is the join key, and the day is compared as a range: Spark would
+    make an equality a second key.  With one key throughout, rows shuffled by page for
+    one join stay in place for the next, and tables stored by page need no shuffle at all.
+    """
+    return (F.col(page) == F.col("_page")) & F.col(day).between(F.col("_day"), F.col("_day"))
 
 
 def page_context(pages: DataFrame, human_clicks: DataFrame, distinct: bool = True) -> DataFrame:
     """Each human page view with its page type, header and campaign(s), same day."""
-    df = pages.join(human_clicks, ["page_view_id", "event_date"], "inner").select(*CONTEXT_COLUMNS)
+    clicks = human_clicks.select(F.col("page_view_id").alias("_page"), F.col("event_date").alias("_day"), "page_campaign")
+    df = pages.join(clicks, same_page_and_day("page_view_id", "event_date"), "inner").select(*CONTEXT_COLUMNS)
     return df.distinct() if distinct else df
 
 
@@ -150,16 +160,14 @@ def attribute_orders(impressions: DataFrame, credits: DataFrame) -> DataFrame:
     """Credit each order to the impression of its deal on its parent page, same day.
 
     Impressions without an order are kept with NULL order and money; ``credited``
-    tells those that met no row of ``credits``.  Page and day are the join keys, as in
-    the join to the page context, so impressions stay where that join put them.  The
-    deal is compared as a range: Spark would make an equality a third key and shuffle
-    the impressions again.
+    tells those that met a row of ``credits``.  The deal, too, is compared as a range,
+    so impressions stay where the join to the page context put them.
     """
     order = credits.select(
         F.col("page_id").alias("_page"), F.col("log_date").alias("_day"), F.col("content_name").alias("_deal"),
         "order_id", *FINANCIAL_COLUMNS,
     )
-    same_page = (F.col("page_id") == F.col("_page")) & (F.col("log_date") == F.col("_day"))
+    same_page = same_page_and_day("page_id", "log_date")
     joined = impressions.join(order, same_page & F.col("content_name").between(F.col("_deal"), F.col("_deal")), "left")
     return joined.withColumn("credited", F.col("_deal").isNotNull()).drop("_page", "_day", "_deal")
 
@@ -167,13 +175,10 @@ def attribute_orders(impressions: DataFrame, credits: DataFrame) -> DataFrame:
 def join_page_context(shown: DataFrame, context: DataFrame) -> DataFrame:
     """Give each impression its page type, header and campaign (one row per campaign)."""
     ctx = context.select(
-        F.col("page_view_id").alias("page_id"),
-        F.col("event_date").alias("log_date"),
-        "page_type_name",
-        "browse_header",
-        "page_campaign",
+        F.col("page_view_id").alias("_page"), F.col("event_date").alias("_day"),
+        "page_type_name", "browse_header", "page_campaign",
     )
-    return shown.join(ctx, ["page_id", "log_date"], "inner")
+    return shown.join(ctx, same_page_and_day("page_id", "log_date"), "inner").drop("_page", "_day")
 
 
 def seen_impressions(sources: Sources, config: ReportConfig) -> DataFrame:
@@ -187,7 +192,7 @@ def seen_impressions(sources: Sources, config: ReportConfig) -> DataFrame:
 def credited_impressions(sources: Sources, config: ReportConfig, all_keys: bool = False) -> DataFrame:
     """``seen_impressions`` with each credited order and its money, or NULL ones.
 
-    Impressions are shuffled once, on ``(page_id, day)``, for the join to the page
+    Impressions are shuffled once, by page, for the join to the page
     context; the order join and the set-mode de-duplication run on that same
     partitioning.  Aggregate these rows first and drop unknown deals afterwards.
     """

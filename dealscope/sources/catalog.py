@@ -8,7 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from dealscope.sources.footers import check_files
 from dealscope.sources.schemas import SCHEMAS, validate_schema
 
 SOURCE_NAMES = tuple(SCHEMAS)
@@ -17,14 +19,19 @@ SOURCE_NAMES = tuple(SCHEMAS)
 def read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read one source table from Parquet at ``path`` with its declared schema.
 
-    The file schema is checked against the declaration first (a footer read,
+    The schema of every file is checked against the declaration first (footers only,
     no data is scanned), so a missing or retyped column fails fast instead of
     silently turning into NULLs.  The returned DataFrame carries exactly the
     declared columns; Catalyst prunes the ones a job does not use and pushes
     date filters into the scan.
     """
     declared = SCHEMAS[name]
-    validate_schema(name, spark.read.parquet(path).schema, declared)
+    found = spark.read.parquet(path)
+    validate_schema(name, found.schema, declared)
+    files = found.inputFiles()
+    if len(files) > 1:
+        folders = {part.split("=")[0] for part in files[0].split("/") if "=" in part}  # columns that aren't in the files
+        check_files(spark, name, files, T.StructType([f for f in declared if f.name not in folders]))
     return spark.read.schema(declared).parquet(path)
 
 

@@ -93,12 +93,8 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
 
 
-def validate_schema(name: str, actual: T.StructType, declared: T.StructType | None = None) -> None:
-    """Fail unless every declared column exists in ``actual`` with the declared type.
-
-    Extra columns in the source are allowed; they are pruned away on read.
-    """
-    declared = declared or SCHEMAS[name]
+def schema_problems(actual: T.StructType, declared: T.StructType) -> list[str]:
+    """What keeps ``actual`` from having every declared column with the declared type; extra columns don't matter."""
     found = {f.name: f.dataType for f in actual.fields}
     problems = []
     for field in declared.fields:
@@ -109,5 +105,13 @@ def validate_schema(name: str, actual: T.StructType, declared: T.StructType | No
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
-    if problems:
+    return problems
+
+
+def validate_schema(name: str, actual: T.StructType, declared: T.StructType | None = None) -> None:
+    """Fail unless every declared column exists in ``actual`` with the declared type.
+
+    Extra columns in the source are allowed; they are pruned away on read.
+    """
+    if problems := schema_problems(actual, declared or SCHEMAS[name]):
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,17 +56,15 @@ def discard(spark: SparkSession, path: str) -> None:
     files.delete(place, True)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Name an intermediate result for later SQL steps of the session."""
-    df.createOrReplaceTempView(name)
-    return df
+def write_table(df: DataFrame, target: str, mode: str = "overwrite") -> None:
+    """Create (or replace) an unpartitioned table."""
+    df.write.mode(mode).parquet(target)
 
 
-def write_table(df: DataFrame, target: str, cluster_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Create (or replace) an unpartitioned table, optionally clustered by columns."""
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    df.write.mode(mode).parquet(target)
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    files, place = _located(spark, path)
+    return files.getContentSummary(place).getLength()
 
 
 def _balanced(df: DataFrame, day_col: str) -> DataFrame:

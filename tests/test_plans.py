@@ -1,5 +1,7 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from dealscope.config import ReportConfig
@@ -9,6 +11,17 @@ from dealscope.sources.catalog import Sources
 CFG = ReportConfig()
 
 
+@contextmanager
+def without_broadcasts(spark):
+    """Plans as for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.fixture(scope="module")
 def plan(spark, sf_small):
     src = Sources.from_parquet(spark, sf_small)
@@ -44,13 +57,9 @@ def test_daily_metrics_scan_the_widget_table_once(spark, sf_small):
 
 
 def test_impressions_are_shuffled_once(spark, sf_small):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
-    try:
+    with without_broadcasts(spark):
         details = attribution.credited_impressions(Sources.from_parquet(spark, sf_small), CFG)
         lines = details._jdf.queryExecution().executedPlan().toString().split("\n")
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     scan = next(i for i, line in enumerate(lines) if "content_type:string,page_id:bigint" in line)
     depth, above = len(lines[scan]) - len(lines[scan].lstrip(" :+-")), []
     for line in reversed(lines[:scan]):  # the nodes that the scan's rows pass through
