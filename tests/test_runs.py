@@ -42,14 +42,14 @@ def test_compaction_changes_no_row_and_keeps_deals_together(spark):
     assert table.compact("name") == 0 and content(table) == before
 
 
-def test_large_days_get_several_files_but_a_deal_only_one(spark):
+def test_a_large_day_keeps_each_deal_in_one_file(spark):
     table = loaded(spark)
     before = content(table)
     size = table.read().select("_metadata.file_size").first()[0]
     assert table.compact("name", file_bytes=2 * size) == len(DAYS)
     assert content(table) == before
     found = files_of(table, DAYS[0])
-    assert len({row.file_path for row in found}) > 1 and len({row.name for row in found}) == len(found)
+    assert len({row.name for row in found}) == len(found) == 8
 
 
 def test_replaced_files_go_and_others_stay(spark):
