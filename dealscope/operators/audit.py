@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
@@ -12,7 +12,7 @@ from dealscope.functions.expressions import MICROS_PER_HOUR, utc_day_start_micro
 from dealscope.operators.attribution import credited_impressions, route_page_views, scan_days, seen_impressions
 from dealscope.operators.metrics import deal_category_lookup
 from dealscope.sources.catalog import Sources
-from dealscope.sources.schemas import DAY_COLUMNS, FEEDS, SUMMED_MONEY
+from dealscope.sources.schemas import DAY_COLUMNS, FEEDS, MONEY_COLUMNS, SUMMED_MONEY
 
 #: What became of an order, from the least to the most that is known of it.
 ORDER_STATUSES = (
@@ -48,20 +48,8 @@ def feed_completeness(sources: Sources, config: ReportConfig, weeks: int = 4) ->
     )
 
 
-def order_reconciliation(sources: Sources, config: ReportConfig) -> DataFrame:
-    """Every order with how far it got on its way into the campaign report, and its money.
-
-    ``gb`` is the order's own gross bookings and ``reported_gb`` what the report
-    credits, which counts an order once for each campaign and category that shares
-    it.  Each source adds what it knows of an order, and one aggregation by order
-    keeps the furthest status and the sums.
-    """
-    def known(rows: DataFrame, status, gb=None, reported_gb=None) -> DataFrame:
-        money = [(F.lit(None) if c is None else c).cast(SUMMED_MONEY) for c in (gb, reported_gb)]
-        return rows.where("order_id IS NOT NULL").select(
-            "order_id", status.alias("status"), money[0].alias("gb"), money[1].alias("reported_gb")
-        )
-
+def judged_credits(sources: Sources, config: ReportConfig) -> DataFrame:
+    """Every credit of an order to an impression, with the ``rank`` of its status and whether it is ``reported``."""
     rank = {status: F.lit(i) for i, status in enumerate(ORDER_STATUSES)}
     anomaly = F.coalesce((F.col("browse_header") == config.search_header) & F.col("page_campaign").isNotNull(), F.lit(False))
     categories = (
@@ -81,12 +69,58 @@ def order_reconciliation(sources: Sources, config: ReportConfig) -> DataFrame:
         F.when(F.col("categories").isNull(), rank["no category"]).when(anomaly, rank["search anomaly"])
         .when(F.col("campaigned"), rank["reported"]).otherwise(rank["no campaign"])
     )
+    return credits.withColumn("rank", credited).withColumn("reported", F.coalesce(reported, F.lit(False)))
+
+
+def order_money_ledger(sources: Sources, config: ReportConfig) -> DataFrame:
+    """Each reported order's money, counted once and divided among the campaigns credited with it.
+
+    The parts of an order are equal to the cent and add up to its money; the first
+    ones by day, deal and campaign get the cents that are left over.
+    """
+    keys = ("log_date", "content_name", "page_campaign")
+    shares = (
+        judged_credits(sources, config).where("reported").fillna(config.label, ["page_campaign"])
+        .select("order_id", *keys).distinct()
+    )
+    money = sources.order_financials.distinct().groupBy("order_id").agg(*(F.sum(m).alias(m) for m in MONEY_COLUMNS))
+    order = Window.partitionBy("order_id")
+    placed = (
+        shares.withColumn("_parts", F.count("*").over(order)).withColumn("_place", F.row_number().over(order.orderBy(*keys)))
+        .join(money, "order_id", "left")
+    )
+
+    def part(column: str) -> Column:
+        cents = (F.col(column) * 100).cast("long")
+        left_over = F.pmod(cents, F.col("_parts"))
+        share = F.call_function("div", cents - left_over, F.col("_parts")) + (F.col("_place") <= left_over).cast("long")
+        return (share.cast("decimal(38,0)") / F.lit(100).cast("decimal(3,0)")).cast(SUMMED_MONEY).alias(column)
+
+    return placed.select("order_id", *keys, *(part(m) for m in MONEY_COLUMNS))
+
+
+def order_reconciliation(sources: Sources, config: ReportConfig) -> DataFrame:
+    """Every order with how far it got on its way into the campaign report, and its money.
+
+    ``gb`` is the order's own gross bookings and ``reported_gb`` what the report
+    credits, which counts an order once for each campaign and category that shares
+    it.  Each source adds what it knows of an order, and one aggregation by order
+    keeps the furthest status and the sums.
+    """
+    def known(rows: DataFrame, status, gb=None, reported_gb=None) -> DataFrame:
+        money = [(F.lit(None) if c is None else c).cast(SUMMED_MONEY) for c in (gb, reported_gb)]
+        return rows.where("order_id IS NOT NULL").select(
+            "order_id", status.alias("status"), money[0].alias("gb"), money[1].alias("reported_gb")
+        )
+
+    rank = {status: F.lit(i) for i, status in enumerate(ORDER_STATUSES)}
+    credits = judged_credits(sources, config)
     in_range = F.col("event_date").between(F.lit(config.start), F.lit(config.end))
     viewed = F.when(in_range, rank["no impression"]).otherwise(rank["out of range"])
     every = (
         known(sources.order_financials.distinct(), rank["untracked"], gb=F.col("gb"))
         .unionAll(known(sources.deal_views, viewed))
-        .unionAll(known(credits, credited, reported_gb=F.when(reported, F.col("gb") * F.col("categories"))))
+        .unionAll(known(credits, F.col("rank"), reported_gb=F.when(F.col("reported"), F.col("gb") * F.col("categories"))))
     )
     names = F.array(*(F.lit(s) for s in ORDER_STATUSES))
     return every.groupBy("order_id").agg(

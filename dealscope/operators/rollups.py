@@ -121,6 +121,28 @@ def campaign_lift(report: DataFrame, funnel: DataFrame, config: ReportConfig) ->
     return lifted.withColumn("lift", F.try_divide("orders", "expected_orders"))
 
 
+def campaign_overlap(report: DataFrame, config: ReportConfig) -> DataFrame:
+    """Pairs of campaigns that feature the same deals on the same days, and what each earns there.
+
+    Report rows are first summed per campaign and deal-day, so a pair meets once on each.
+    """
+    earned = report.where(F.col("page_campaign") != config.label).groupBy("log_date", "content_name", "page_campaign").agg(
+        F.sum("in_campaign_orders").alias("orders"), F.sum("in_campaign_gb").alias("gb")
+    )
+    a, b = (
+        earned.select("log_date", "content_name", *(F.col(c).alias(f"{name}_{side}") for c, name in (
+            ("page_campaign", "campaign"), ("orders", "orders"), ("gb", "gb")
+        )))
+        for side in "ab"
+    )
+    shared = a.join(b, ["log_date", "content_name"]).where("campaign_a < campaign_b")
+    return shared.groupBy("campaign_a", "campaign_b").agg(
+        F.count_distinct("content_name").alias("deals"), F.count("*").alias("deal_days"),
+        *(F.sum(c).cast("long").alias(c) for c in ("orders_a", "orders_b")),
+        *(F.sum(c).cast(SUMMED_MONEY).alias(c) for c in ("gb_a", "gb_b")),
+    ).select("campaign_a", "campaign_b", "deals", "deal_days", "orders_a", "orders_b", "gb_a", "gb_b")
+
+
 def top_k(df: DataFrame, partition_by: list[str], order_by: list, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in the given order, numbered from 1."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealscope.config import DEFAULT_CONFIG
 from dealscope.operators import audit, metrics, report
 from dealscope.plans.pipeline import _CLEANED, _UP_TO_METRICS, _UP_TO_SPLIT, _with, sources
+from dealscope.sources.schemas import MONEY_COLUMNS
 
 
 def feed_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -19,6 +20,11 @@ def order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.order_reconciliation(sources(spark, source_dir), DEFAULT_CONFIG)
 
 
+def order_money_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The money of each reported order, divided among the campaigns credited with it."""
+    return audit.order_money_ledger(sources(spark, source_dir), DEFAULT_CONFIG)
+
+
 def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late rows changed the report since each day was first published."""
     current = sources(spark, source_dir)
@@ -76,6 +82,26 @@ SELECT order_id,
 FROM every_order LEFT JOIN own USING (order_id) LEFT JOIN credited USING (order_id)"""
 
 
+ORDER_MONEY_LEDGER_SQL = ORDER_RECONCILIATION_SQL.split("every_order AS (")[0].replace(
+    "SELECT order_id, gb, coalesce(", "SELECT order_id, log_date, content_name, page_campaign, coalesce(", 1
+) + """shares AS (
+  SELECT DISTINCT order_id, log_date, content_name, coalesce(page_campaign, 'NO CAMPAIGN') AS page_campaign
+  FROM credits WHERE campaigned AND NOT anomaly),
+placed AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY order_id) AS parts,
+         row_number() OVER (PARTITION BY order_id ORDER BY log_date, content_name, page_campaign) AS place
+  FROM shares),
+cents AS (
+  SELECT order_id, """ + ", ".join(f"CAST(SUM({m}) * 100 AS BIGINT) AS {m}" for m in MONEY_COLUMNS) + """
+  FROM (SELECT DISTINCT * FROM order_financials) GROUP BY order_id)
+SELECT order_id, log_date, content_name, page_campaign, """ + ", ".join(
+    # rounded down, and one cent more for the first parts
+    f"CAST(CAST(({m} - ({m} % parts + parts) % parts) // parts + CAST(place <= ({m} % parts + parts) % parts AS INT) "
+    f"AS DECIMAL(38,2)) / 100 AS DECIMAL(38,2)) AS {m}" for m in MONEY_COLUMNS
+) + """
+FROM placed LEFT JOIN cents USING (order_id)"""
+
+
 def _version(name: str, *feeds: str) -> str:
     """A common table expression that sums the report per campaign and deal-day."""
     return f"""{name} AS (

@@ -58,6 +58,11 @@ def campaign_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.campaign_lift(_report(spark, source_dir), deal_funnel(spark, source_dir), DEFAULT_CONFIG)
 
 
+def campaign_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns that feature the same deals on the same days."""
+    return rollups.campaign_overlap(_report(spark, source_dir), DEFAULT_CONFIG)
+
+
 def top_deals_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten deals with the most impressions on each reported day."""
     return rollups.top_deals_per_day(report.deal_day_totals(_metrics(spark, source_dir), DEFAULT_CONFIG), 10)
@@ -85,6 +90,16 @@ SELECT page_campaign, CAST(COUNT(DISTINCT content_name) AS BIGINT) AS deals,
        CAST(SUM(in_campaign_impressions) AS BIGINT) AS impressions, CAST(SUM(in_campaign_orders) AS BIGINT) AS orders
 FROM report GROUP BY page_campaign"""
 
+CAMPAIGN_OVERLAP_SQL = _REPORT + """,
+earned AS (
+  SELECT log_date, content_name, page_campaign, SUM(in_campaign_orders) AS orders, SUM(in_campaign_gb) AS gb
+  FROM report WHERE page_campaign <> 'NO CAMPAIGN' GROUP BY ALL)
+SELECT a.page_campaign AS campaign_a, b.page_campaign AS campaign_b, COUNT(DISTINCT a.content_name) AS deals,
+       COUNT(*) AS deal_days, CAST(SUM(a.orders) AS BIGINT) AS orders_a, CAST(SUM(b.orders) AS BIGINT) AS orders_b,
+       CAST(SUM(a.gb) AS DECIMAL(38,2)) AS gb_a, CAST(SUM(b.gb) AS DECIMAL(38,2)) AS gb_b
+FROM earned a JOIN earned b USING (log_date, content_name) WHERE a.page_campaign < b.page_campaign
+GROUP BY ALL"""
+
 CAMPAIGN_DAILY_TOTALS_SQL = _REPORT + """
 SELECT page_campaign, log_date, CAST(COUNT(DISTINCT content_name) AS BIGINT) AS deal_days,
        CAST(SUM(in_campaign_impressions) AS BIGINT) AS in_impressions,

@@ -34,7 +34,7 @@ class RunTable:
     finished too.  Only folders that this object wrote itself are ever deleted.
     """
 
-    RUNS = "number LONG, run STRING, parts ARRAY<STRING>, replaces LONG, loaded_at TIMESTAMP"
+    RUNS = "number LONG, run STRING, parts ARRAY<STRING>, replaces LONG, loaded_at TIMESTAMP, source LONG, withheld ARRAY<STRING>"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part: str = "log_date"):
         self.spark, self.path, self.schema, self.part = spark, path.rstrip("/"), schema, part
@@ -53,24 +53,39 @@ class RunTable:
 
     def add(
         self, rows: DataFrame | None, parts: Iterable | None = None, replaces: int = 0,
-        run: str | None = None, loaded_at: dt.datetime | None = None,
+        run: str | None = None, loaded_at: dt.datetime | None = None, source: int | None = None,
+        withheld: Iterable = (),
     ) -> str:
         """Write ``rows`` as a new run, which counts once it is recorded.
 
         The run replaces what the runs up to number ``replaces`` hold of ``parts``,
         which may have no new rows.  Without ``parts``, they are those that the rows have.
+        ``loaded_at`` and ``source`` tell what the run took in: rows loaded up to then, and
+        the runs of the table it is computed from up to that number.  ``withheld`` names
+        partitions that it leaves to a later run.
         """
         run = run or self.new_run()
         if rows is not None:
-            self.written.add(run)
-            self._write(rows, f"{self.path}/rows/run={run}")
+            self.prepare(rows, run)
         if parts is None:
             parts = [r[0] for r in self._all().where(F.col("run") == run).select(self.part).distinct().collect()]
-        last = max((r.number for r in self.runs()), default=0)
-        record = self.spark.createDataFrame([(last + 1, run, [part_key(p) for p in parts], replaces, loaded_at)], self.RUNS)
+        row = (
+            self.last() + 1, run, [part_key(p) for p in parts], replaces, loaded_at, source, [part_key(p) for p in withheld],
+        )
+        record = self.spark.createDataFrame([row], self.RUNS)
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
         return run
 
+    def prepare(self, rows: DataFrame, run: str) -> DataFrame:
+        """Write the rows of a run that isn't recorded yet, and read them back."""
+        self.written.add(run)
+        self._write(rows, f"{self.path}/rows/run={run}")
+        return self._all().where(F.col("run") == run).select(*self.schema.names)
+
+    def last(self) -> int:
+        """The number of the last finished run; 0 before the first."""
+        return max((r.number for r in self.runs()), default=0)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         write_daily(rows, path, self.part)
 
@@ -110,7 +125,7 @@ class RunTable:
         a file for each ``file_bytes``.  No row changes, and readers see the old files
         until the new ones are recorded.
         """
-        last = max((r.number for r in self.runs()), default=0)
+        last = self.last()
         rows = self.read()
         files = (
             rows.select(self.part, "_metadata.file_path", "_metadata.file_size").distinct()

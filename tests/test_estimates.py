@@ -1,11 +1,17 @@
 """Estimated queries against their exact counterparts: exact rows, keys and money; counts within tolerance."""
 
+import datetime as dt
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
 from dealscope.operators import attribution, estimates, metrics
+from dealscope.plans import estimates as plans
+from dealscope.plans.jobs import days_between
 from dealscope.sources.catalog import Sources
+from tests.oracle import duckdb_connection
 
 KEYS = ["log_date", "content_name", "category", "browse_header", "page_campaign"]
 MONEY = ["gb", "gr", "nob", "nor"]
@@ -49,3 +55,31 @@ def test_estimated_campaign_reach(spark, sf_mid):
     rows = exact.join(approx, cond, "full_outer").select("exact", "page_views").collect()
     assert rows and all(r[0] is not None and r[1] is not None for r in rows)
     assert share_close((r[1], r[0]) for r in rows) >= 0.99
+
+
+def close(rows, exact, keys):
+    """Whether at least 99% of the estimates are within 5% of the exact counts, or within 1 of small ones."""
+    assert {tuple(row[:keys]) for row in rows} == {tuple(row[:keys]) for row in exact}
+    exact = {tuple(row[:keys]): row[keys:] for row in exact}
+    for column in range(2):
+        assert share_close((row[keys + column], exact[tuple(row[:keys])][column]) for row in rows) >= 0.99
+
+
+def test_trailing_reach(spark, sf_small, sf_mid):
+    for folder in (sf_small, sf_mid):
+        rows = [tuple(r) for r in plans.trailing_campaign_reach(spark, folder).collect()]
+        close(rows, duckdb_connection(folder).execute(plans.TRAILING_CAMPAIGN_REACH_SQL).fetchall(), 2)
+
+
+def test_any_range_is_answered_from_stored_summaries_and_a_reloaded_day_replaces_its_own(spark, sf_small):
+    src, table = Sources.from_parquet(spark, sf_small), plans.reach_summaries(spark, tempfile.mkdtemp(prefix="reach-"))
+    days = days_between(dt.date(2015, 1, 1), dt.date(2015, 3, 31))
+    plans.load_reach(table, src.replace(widget_contents=src.widget_contents.where("page_id % 2 = 0")), days)
+    plans.load_reach(table, src, days[10:])
+    plans.load_reach(table, src, days[:10])
+    span = dt.date(2015, 1, 5), dt.date(2015, 3, 20)
+    found = estimates.campaign_reach(table.read(), *span)
+    assert all(table.path in file for file in found.inputFiles())
+    seen = attribution.known_deals(attribution.seen_impressions(src, ReportConfig().with_range(*span)), src.deals)
+    exact = seen.groupBy("page_campaign").agg(F.count_distinct("content_name"), F.count_distinct("page_id"))
+    close(found.collect(), exact.collect(), 1)

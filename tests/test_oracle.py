@@ -2,7 +2,7 @@
 
 import pytest
 
-from dealscope.plans import audit, estimates, pipeline, quality, rollups
+from dealscope.plans import audit, estimates, loads, pipeline, quality, rollups
 from dealscope.streaming import queries as streams
 from tests.oracle import assert_same_rows, duckdb_connection
 
@@ -41,6 +41,10 @@ CASES = [
     (audit.feed_completeness, audit.FEED_COMPLETENESS_SQL),
     (audit.order_reconciliation, audit.ORDER_RECONCILIATION_SQL),
     (audit.report_restatements, audit.REPORT_RESTATEMENTS_SQL),
+    (audit.order_money_ledger, audit.ORDER_MONEY_LEDGER_SQL),
+    (rollups.campaign_overlap, rollups.CAMPAIGN_OVERLAP_SQL),
+    (loads.store_sources_by_day, loads.STORE_SOURCES_BY_DAY_SQL),
+    (loads.compact_deal_metrics, pipeline.DEAL_METRICS_SQL),
     (quality.unattributed_orders, quality.UNATTRIBUTED_ORDERS_SQL),
     (quality.mixed_bot_pages, quality.MIXED_BOT_PAGES_SQL),
     (quality.multi_campaign_pages, quality.MULTI_CAMPAIGN_PAGES_SQL),
@@ -70,6 +74,8 @@ ODD_CASES = [c for c in CASES if c[0].__module__ != streams.__name__][:20] + [
     (audit.feed_completeness, audit.FEED_COMPLETENESS_SQL),
     (audit.order_reconciliation, audit.ORDER_RECONCILIATION_SQL),
     (audit.report_restatements, audit.REPORT_RESTATEMENTS_SQL),
+    (audit.order_money_ledger, audit.ORDER_MONEY_LEDGER_SQL),
+    (rollups.campaign_overlap, rollups.CAMPAIGN_OVERLAP_SQL),
     (quality.unattributed_orders, quality.UNATTRIBUTED_ORDERS_SQL),
 ]
 
