@@ -120,12 +120,16 @@ def replace_days(
     is half replaced and the target is never overwritten by a plan that reads
     it.  The staged rows then replace their day partitions with a dynamic
     partition overwrite, which leaves every other day untouched; requested
-    days without rows are overwritten with empty partitions.  Returns the
-    staged rows, which are exactly what the requested days now hold.
+    days without rows are overwritten with empty partitions.  A target that
+    isn't there yet has nothing to protect and is written at once.  Returns
+    what the requested days now hold.
     """
     spark = df.sparkSession
     days = sorted(set(days))
     wanted = F.col(day_col).isin(days) if days else F.lit(False)
+    if not staging and not table_exists(spark, target):
+        write_daily(df.where(wanted), target, day_col)
+        return read_days(spark, target, df.schema, day_col, days)
     own = None if staging else scratch_dir(spark, "staging")
     staging = staging or own
     df.where(wanted).write.mode("overwrite").parquet(staging)
