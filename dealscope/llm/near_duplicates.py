@@ -6,11 +6,11 @@ that two documents share with the probability of their weighted Jaccard
 similarity.  Values are banded: documents that agree on a whole band are
 compared, and the similarity itself decides.
 
-Work stays linear in the documents.  Equal bags are compared once.  In a band's
-group, however large, members are compared with two leaders and not with each
-other, and again within finer groups that agree on more values; each document is
-in many groups, so a member whose leader is too different meets a nearer one
-elsewhere.
+Equal bags are compared once.  In a band's group, however large, members are
+compared with two leaders and not with each other.  Two members that are more like
+each other than like the smallest member share a shingle that it lacks.  So members
+that are still apart meet again in groups by their rarest such shingles, which have
+leaders of their own, until no group holds documents that could belong together.
 """
 
 from __future__ import annotations
@@ -161,7 +161,10 @@ def _band_keys(samples: np.ndarray, config: NearDuplicateConfig) -> np.ndarray:
 
 
 def signatures(bagged: DataFrame, weights: np.ndarray, config: NearDuplicateConfig) -> DataFrame:
-    """(doc_id, bag_id, bands): ``bag_id`` is equal for equal bags; empty bags have no bands."""
+    """(doc_id, bag_id, size, bands): ``bag_id`` is equal for equal bags; empty bags have no bands.
+
+    ``size`` is the weight of all shingles of a bag.
+    """
     logs = np.log(weights)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,59 +191,126 @@ def signatures(bagged: DataFrame, weights: np.ndarray, config: NearDuplicateConf
             bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), 2 * config.bands).cast(pa.list_(pa.int64()))
             empty = pa.array(np.diff(at) == 0)
             bands = pa.compute.if_else(empty, pa.scalar(None, bands.type), bands)
-            yield pa.RecordBatch.from_arrays([batch[0], batch[1], bands], names=["doc_id", "bag_id", "bands"])
+            sums = np.concatenate([[0.0], np.cumsum(weights[values % config.slots], dtype=np.float64)])
+            yield pa.RecordBatch.from_arrays(
+                [batch[0], batch[1], pa.array(np.diff(sums[at])), bands], names=["doc_id", "bag_id", "size", "bands"]
+            )
 
     return bagged.select("doc_id", F.unhex(F.md5("bag")).alias("bag_id"), "bag").mapInArrow(
-        sign, "doc_id long, bag_id binary, bands array<long>"
+        sign, "doc_id long, bag_id binary, size double, bands array<long>"
     )
 
 
-def _candidates(unique: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids: each member of a group with the group's two leaders.
+def _candidates(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs (leader, id, smallest): each of the ``members`` (band, id) with its group's two leaders.
 
     One leader is the member that meets the most others in all of its groups.  Among
     edited copies that is the text they were made from, which is nearer to each of
-    them than they are to each other.
+    them than they are to each other.  The other one is the smallest by ``sizes``
+    (id, size), marked as such.
     """
-    members = stored(unique.where("bands IS NOT NULL").select("id", F.explode("bands").alias("band")), "bands")
-    sizes = stored(members.groupBy("band").agg(F.count("*").alias("met")).where("met > 1"), "sizes")
-    members = stored(members.join(sizes, "band"), "members")
-    central = stored(members.groupBy("id").agg(F.sum("met").alias("met")), "central")
+    met = stored(members.groupBy("band").agg(F.count("*").alias("met")).where("met > 1"), "sizes")
+    members = stored(members.join(met, "band"), "members")
+    central = stored(members.groupBy("id").agg(F.sum("met").alias("met")).join(sizes, "id"), "central")
     leaders = members.select("id", "band").join(central, "id").groupBy("band").agg(
-        F.max(F.struct("met", "id"))["id"].alias("central"), F.min("id").alias("least")
+        F.max(F.struct("met", "id"))["id"].alias("central"), F.min(F.struct("size", "id"))["id"].alias("least")
     )
-    pairs = members.join(stored(leaders, "leaders"), "band").select(
-        F.explode(F.array("least", "central")).alias("leader"), "id"
+    return (
+        members.join(stored(leaders, "leaders"), "band")
+        .select("id", F.expr("inline(array(struct(least AS leader, true AS smallest), struct(central AS leader, false AS smallest)))"))
+        .where("leader <> id").groupBy("leader", "id").agg(F.max("smallest").alias("smallest"))
     )
-    return pairs.where("leader <> id").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
 
 
-def _similar(
-    pairs: DataFrame, unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similarity: float
-) -> DataFrame:
-    """The ``pairs`` whose bags have at least this weighted Jaccard similarity."""
+def _compared(pairs: DataFrame, bags: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """The ``pairs`` as (leader, id, smallest, similar, rest); ``bags`` has (id, bag).
+
+    ``rest`` has the shingles by which ``id`` can meet members of its group that are
+    similar to it without the smallest one's help.
+    """
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [
-                weighted_jaccard(np.frombuffer(x.as_py(), "<u4"), np.frombuffer(y.as_py(), "<u4"), weights) >= similarity
-                for x, y in zip(batch[2], batch[3])
-            ]
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
-
-    sides = stored(
-        pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-        .join(unique.select("id", "bag_id", F.col("doc_id").alias("of")), "id"),
+            similar, rests = [], []
+            for smallest, x, y in zip(batch[2].to_pylist(), batch[3], batch[4]):
+                leader, member = np.frombuffer(x.as_py(), "<u4"), np.frombuffer(y.as_py(), "<u4")
+                similar.append(weighted_jaccard(leader, member, weights) >= similarity)
+                rests.append(distinctive_shingles(leader, member, weights, similarity) if smallest else None)
+            found = [pa.array(similar, pa.bool_()), pa.array(rests, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(
+                batch.columns[:3] + found, names=["leader", "id", "smallest", "similar", "rest"]
+            )
+
+    both = (
+        pairs.select("leader", F.col("id").alias("member"), "smallest", F.explode(F.array("leader", "id")).alias("id"))
+        .join(bags, "id")
+        .groupBy("leader", "member", "smallest")
+        .agg(F.max(F.when(F.col("id") == F.col("leader"), F.col("bag"))).alias("x"),
+             F.max(F.when(F.col("id") == F.col("member"), F.col("bag"))).alias("y"))
+    )
+    return stored(
+        both.mapInArrow(compare, "leader long, id long, smallest boolean, similar boolean, rest array<long>"), "compared"
+    )
+
+
+def distinctive_shingles(
+    leader: np.ndarray, member: np.ndarray, weights: np.ndarray, similarity: float
+) -> np.ndarray:
+    """The rarest shingles that ``member`` has and ``leader`` lacks, or has fewer times.
+
+    Take two members no smaller than the leader and similar to each other.  Either both
+    are similar to the leader, or their results here have a shingle in common: what they
+    share weighs at least ``similarity / (1 + similarity)`` of both, and the leader can
+    account for no more of it than it shares with each.  The most frequent shingles that
+    together weigh less than the remainder can be left out.
+    """
+    values, places = np.unique(np.concatenate([leader, member]), return_inverse=True)
+    one = np.bincount(places[: len(leader)], minlength=len(values))
+    two = np.bincount(places[len(leader) :], minlength=len(values))
+    weight = weights[values % len(weights)].astype(np.float64)
+    total = float((one + two) @ weight)
+    needed = similarity / (1 + similarity) * total - float(np.minimum(one, two) @ weight)
+    more = np.maximum(two - one, 0)
+    order = np.lexsort((values, weight))  # the most frequent first
+    order = order[more[order] > 0]
+    return values[order[np.cumsum((more * weight)[order]) >= needed - 1e-6 * total]].astype(np.int64)
+
+
+def _similar(unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """Links (node, root) that connect all ``unique`` documents which share a band and are similar."""
+    sizes = unique.select("id", "size")
+    pairs = stored(
+        _candidates(stored(unique.where("bands IS NOT NULL").select("id", F.explode("bands").alias("band")), "bands"), sizes),
         "pairs",
     )
-    bagged = bagged.withColumn("bag_id", F.unhex(F.md5("bag")))
-    both = (
-        sides.alias("s").join(bagged.alias("t"), F.expr("s.bag_id = t.bag_id AND s.of <=> t.doc_id"))  # one of equal bags
-        .groupBy("a", "b")
-        .agg(F.max(F.when(F.col("id") == F.col("a"), F.col("bag"))).alias("x"),
-             F.max(F.when(F.col("id") == F.col("b"), F.col("bag"))).alias("y"))
+    met = pairs.select(F.explode(F.array("leader", "id")).alias("id")).distinct()
+    chosen = unique.join(met, "id").select("id", "bag_id", F.col("doc_id").alias("of"))
+    bags = stored(
+        bagged.withColumn("bag_id", F.unhex(F.md5("bag"))).alias("t")
+        .join(chosen.alias("s"), F.expr("s.bag_id = t.bag_id AND s.of <=> t.doc_id"))  # one of equal bags
+        .groupBy("id").agg(F.first("bag").alias("bag")),
+        "compared-bags",
     )
-    return both.mapInArrow(keep, "a long, b long")
+    compared = None
+    while True:
+        new = _compared(pairs, bags, weights, similarity)
+        compared = new if compared is None else compared.union(new)
+        roots = connected_components(compared.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")))
+        rests = compared.where("smallest").select("leader", "id", F.explode("rest").alias("shingle"))
+        apart = (
+            rests.select(F.xxhash64("leader", "shingle").alias("band"), "id")
+            .join(roots.withColumnRenamed("node", "id"), "id", "left")
+            .select("band", "id", F.coalesce("root", "id").alias("root"))
+        )
+        open_groups = apart.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+        members = stored(apart.join(open_groups.select("band"), "band").select("band", "id").distinct(), "apart")
+        pairs = stored(
+            _candidates(members, sizes)
+            .join(compared.where("smallest").select("leader", "id"), ["leader", "id"], "left_anti"),
+            "pairs",
+        )
+        if pairs.isEmpty():
+            return roots
 
 
 def weighted_jaccard(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
@@ -266,11 +336,12 @@ def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicate
     weights = inverse_frequencies(bagged, config)
     signed = stored(signatures(bagged, weights, config), "signatures")
     unique = stored(
-        signed.groupBy("bag_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        signed.groupBy("bag_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.first("bands").alias("bands"))
         .withColumn("id", F.monotonically_increasing_id()),
         "unique",
     )
-    roots = connected_components(_similar(_candidates(unique), unique, bagged, weights, config.similarity))
+    roots = _similar(unique, bagged, weights, config.similarity)
     rooted = stored(
         unique.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
             "bag_id", "doc_id", F.coalesce("root", "id").alias("root")

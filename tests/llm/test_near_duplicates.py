@@ -77,3 +77,15 @@ def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (201, 200), (200, 201)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 140)} | {201: 200}
+
+
+def test_no_pair_is_lost_among_documents_with_one_template(spark):
+    """Both texts of a pair differ too much from all others, with which they share most of their words."""
+    template, texts = prose(1, 250), []
+    for i in range(150):
+        own = prose(1000 + i, 52)
+        texts += [f"{template} {own}", f"{template} {edited(own, i, 2)}"]
+    roots = groups_by_brute_force(texts, 0.8)
+    assert len(set(roots)) == 150  # pairs are similar, and nothing else is
+    found = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == roots
