@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.llm.components import connected_components
@@ -291,28 +291,52 @@ def _similar(unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similari
         .groupBy("id").agg(F.first("bag").alias("bag")),
         "compared-bags",
     )
-    compared = None
+    compared = roots = None
     while True:
         new = _compared(pairs, bags, weights, similarity)
-        compared = new if compared is None else compared.union(new)
-        roots = connected_components(compared.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")))
-        rests = compared.where("smallest").select("leader", "id", F.explode("rest").alias("shingle"))
-        apart = (
-            rests.select(F.xxhash64("leader", "shingle").alias("band"), "id")
-            .join(roots.withColumnRenamed("node", "id"), "id", "left")
-            .select("band", "id", F.coalesce("root", "id").alias("root"))
-        )
-        open_groups = apart.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-        members = stored(apart.join(open_groups.select("band"), "band").select("band", "id").distinct(), "apart")
-        pairs = stored(
-            _candidates(members, sizes)
-            .join(compared.where("smallest").select("leader", "id"), ["leader", "id"], "left_anti"),
-            "pairs",
-        )
+        links = new.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b"))
+        if compared is None:
+            compared, roots = new, connected_components(links)
+        else:
+            compared = compared.union(new)
+            if not links.isEmpty():
+                roots = connected_components(links.union(roots))
+        pairs = stored(_still_apart(compared, roots, sizes, similarity), "pairs")
         if pairs.isEmpty():
             return roots
 
 
+def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, similarity: float, leaders: int = 32) -> DataFrame:
+    """Further pairs (leader, id, smallest) among members of a group that no links connect yet.
+
+    Members that have a distinctive shingle in common form a group.  Each is compared
+    with those of its ``leaders`` smallest members that are smaller than itself and near
+    enough in size.  Behind the last of these, marked as ``smallest``, come the members
+    that aren't compared with each other; their own shingles form the next groups.
+    """
+    rests = compared.where("smallest").select("leader", "id", F.explode("rest").alias("shingle"))
+    members = (
+        rests.select(F.xxhash64("leader", "shingle").alias("band"), "id").distinct()
+        .join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .select("band", "id", F.coalesce("root", "id").alias("root"))
+    )
+    several = members.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    members = stored(members.join(several.select("band"), "band").join(sizes, "id"), "apart")
+    first = (
+        members.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("size", "id")))
+        .where(F.col("place") <= leaders)
+    )
+    pairs = members.alias("m").join(
+        first.alias("f"), F.expr("m.band = f.band AND (f.size, f.id) < (m.size, m.id)")
+    ).select(
+        F.col("f.id").alias("leader"), F.col("m.id").alias("id"), (F.col("f.place") == leaders).alias("smallest"),
+        (F.expr("f.root <> m.root") & (F.col("f.size") >= (similarity - 1e-6) * F.col("m.size"))).alias("near"),
+    ).where("near OR smallest").groupBy("leader", "id").agg(F.max("smallest").alias("smallest"))
+    return pairs.alias("p").join(
+        compared.alias("c"), F.expr("p.leader = c.leader AND p.id = c.id AND c.smallest >= p.smallest"), "left_anti"
+    )
+
+
 def weighted_jaccard(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
     """Sum of the smaller weights over the sum of the greater ones, for two sorted bags."""
     values, places = np.unique(np.concatenate([x, y]), return_inverse=True)
