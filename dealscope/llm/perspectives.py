@@ -7,7 +7,7 @@ of them.  The mask selects what the assistant says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm.storage import read_table
@@ -16,6 +16,18 @@ from dealscope.llm.storage import read_table
 CONTEXT_ROLES = ("system", "tool", "developer")
 
 
+def escaped_text(text: Column) -> Column:
+    """``text`` without markers of its own: ``<|`` gets a second bar, which no marker has."""
+    return F.replace(text, F.lit("<|"), F.lit("<||"))
+
+
+def escaped_name(name: Column) -> Column:
+    """``name`` with a percent code for each character that could end a header, and for the percent sign."""
+    for sign, code in (("%", "%25"), ("|", "%7C"), ("\n", "%0A"), ("\r", "%0D")):
+        name = F.replace(name, F.lit(sign), F.lit(code))
+    return name
+
+
 def perspectives(turns: DataFrame, context_roles: tuple[str, ...] = CONTEXT_ROLES) -> DataFrame:
     """``turns`` (conv_id, turn, role, text) told by each participant of their conversation.
 
@@ -28,7 +40,8 @@ def perspectives(turns: DataFrame, context_roles: tuple[str, ...] = CONTEXT_ROLE
 
     Speakers are told apart by ``role``, exactly as written.  Turns in
     ``context_roles`` or without a role are context in every perspective.  NULL texts
-    are empty, repeated rows stay repeated, and conversations without participants
+    are empty.  Markers inside texts and names are escaped, reversibly, so that nobody
+    can write a turn in another's name.  Repeated rows stay repeated, and conversations without participants
     or without a conv_id have no perspective.
     """
     turns = turns.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string"))
@@ -43,11 +56,11 @@ def perspectives(turns: DataFrame, context_roles: tuple[str, ...] = CONTEXT_ROLE
         "conv_id", "assistant", "turn", kind.alias("role"),
         F.when(kind == "user", F.col("role")).alias("name"), F.coalesce("text", F.lit("")).alias("text"),
     )
-    header = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("|>\n"))
-    start = F.char_length(header)
+    header = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), escaped_name(F.col("name"))), F.lit("")), F.lit("|>\n"))
+    start, body = F.char_length(header), escaped_text(F.col("text"))
     return told.select(
-        "*", F.concat(header, "text", F.lit("<|end|>\n")).alias("rendered"), start.alias("mask_start"),
-        F.when(F.col("role") == "assistant", start + F.char_length("text") + len("<|end|>")).otherwise(start).alias("mask_end"),
+        "*", F.concat(header, body, F.lit("<|end|>\n")).alias("rendered"), start.alias("mask_start"),
+        F.when(F.col("role") == "assistant", start + F.char_length(body) + len("<|end|>")).otherwise(start).alias("mask_end"),
     )
 
 
