@@ -309,10 +309,13 @@ def _similar(unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similari
 def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, similarity: float, leaders: int = 32) -> DataFrame:
     """Further pairs (leader, id, smallest) among members of a group that no links connect yet.
 
-    Members that have a distinctive shingle in common form a group.  Each is compared
-    with those of its ``leaders`` smallest members that are smaller than itself and near
-    enough in size.  Behind the last of these, marked as ``smallest``, come the members
-    that aren't compared with each other; their own shingles form the next groups.
+    Members that have a distinctive shingle in common form a group.  If all but at most
+    ``leaders`` of them are connected, those few are compared with the others, which
+    settles the group.  In other groups each member is compared with those of the
+    ``leaders`` smallest that are smaller than itself.  Behind the last of these, marked
+    as ``smallest``, come members that aren't compared with each other; their own
+    shingles form the next groups.  Only unconnected texts of similar size are compared,
+    except with that last leader.
     """
     rests = compared.where("smallest").select("leader", "id", F.explode("rest").alias("shingle"))
     members = (
@@ -320,18 +323,26 @@ def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, simila
         .join(roots.withColumnRenamed("node", "id"), "id", "left")
         .select("band", "id", F.coalesce("root", "id").alias("root"))
     )
-    several = members.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    members = stored(members.join(several.select("band"), "band").join(sizes, "id"), "apart")
+    groups = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "root"))["root"].alias("main"), (F.sum("n") - F.max("n")).alias("others")
+    ).where("others > 0")
+    members = stored(
+        members.join(groups, "band").join(sizes, "id").withColumn("few", F.col("others") <= leaders), "apart"
+    )
     first = (
-        members.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("size", "id")))
+        members.where("NOT few OR root <> main")
+        .withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("size", "id")))
         .where(F.col("place") <= leaders)
     )
-    pairs = members.alias("m").join(
-        first.alias("f"), F.expr("m.band = f.band AND (f.size, f.id) < (m.size, m.id)")
-    ).select(
-        F.col("f.id").alias("leader"), F.col("m.id").alias("id"), (F.col("f.place") == leaders).alias("smallest"),
-        (F.expr("f.root <> m.root") & (F.col("f.size") >= (similarity - 1e-6) * F.col("m.size"))).alias("near"),
-    ).where("near OR smallest").groupBy("leader", "id").agg(F.max("smallest").alias("smallest"))
+    meets = F.expr("""m.band = f.band AND CASE WHEN m.few THEN f.root <> m.root AND (m.root = m.main OR f.id < m.id)
+                      ELSE (f.size, f.id) < (m.size, m.id) END""")
+    alike = F.expr("f.root <> m.root") & (
+        F.expr("least(f.size, m.size)") >= (similarity - 1e-6) * F.expr("greatest(f.size, m.size)")
+    )
+    pairs = members.alias("m").join(first.alias("f"), meets).select(
+        F.col("f.id").alias("leader"), F.col("m.id").alias("id"), alike.alias("alike"),
+        (~F.col("m.few") & (F.col("f.place") == leaders)).alias("smallest"),
+    ).where("alike OR smallest").groupBy("leader", "id").agg(F.max("smallest").alias("smallest"))
     return pairs.alias("p").join(
         compared.alias("c"), F.expr("p.leader = c.leader AND p.id = c.id AND c.smallest >= p.smallest"), "left_anti"
     )
