@@ -223,22 +223,25 @@ def _candidates(members: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, bags: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """The ``pairs`` as (leader, id, smallest, similar, rest); ``bags`` has (id, bag).
+    """The ``pairs`` as (leader, id, smallest, similar, shared, rest); ``bags`` has (id, bag).
 
-    ``rest`` has the shingles by which ``id`` can meet members of its group that are
-    similar to it without the smallest one's help.
+    ``shared`` is the weight that both have in common.  ``rest`` has the shingles by
+    which ``id`` can meet members of its group that are similar to it without the
+    smallest one's help.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar, rests = [], []
+            similar, shared, rests = [], [], []
             for smallest, x, y in zip(batch[2].to_pylist(), batch[3], batch[4]):
                 leader, member = np.frombuffer(x.as_py(), "<u4"), np.frombuffer(y.as_py(), "<u4")
-                similar.append(weighted_jaccard(leader, member, weights) >= similarity)
+                common, total = weighted_overlap(leader, member, weights)
+                similar.append(common >= similarity * total)
+                shared.append(common)
                 rests.append(distinctive_shingles(leader, member, weights, similarity) if smallest else None)
-            found = [pa.array(similar, pa.bool_()), pa.array(rests, pa.list_(pa.int64()))]
+            found = [pa.array(similar, pa.bool_()), pa.array(shared, pa.float64()), pa.array(rests, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                batch.columns[:3] + found, names=["leader", "id", "smallest", "similar", "rest"]
+                batch.columns[:3] + found, names=["leader", "id", "smallest", "similar", "shared", "rest"]
             )
 
     both = (
@@ -249,7 +252,10 @@ def _compared(pairs: DataFrame, bags: DataFrame, weights: np.ndarray, similarity
              F.max(F.when(F.col("id") == F.col("member"), F.col("bag"))).alias("y"))
     )
     return stored(
-        both.mapInArrow(compare, "leader long, id long, smallest boolean, similar boolean, rest array<long>"), "compared"
+        both.mapInArrow(
+            compare, "leader long, id long, smallest boolean, similar boolean, shared double, rest array<long>"
+        ),
+        "compared",
     )
 
 
@@ -260,16 +266,18 @@ def distinctive_shingles(
 
     Take two members no smaller than the leader and similar to each other.  Either both
     are similar to the leader, or their results here have a shingle in common: what they
-    share weighs at least ``similarity / (1 + similarity)`` of both, and the leader can
-    account for no more of it than it shares with each.  The most frequent shingles that
-    together weigh less than the remainder can be left out.
+    share weighs at least ``similarity / (1 + similarity)`` of both together and
+    ``similarity`` of each, and the leader can account for no more of it than it shares
+    with each.  The most frequent shingles that together weigh less than the remainder
+    can be left out.
     """
     values, places = np.unique(np.concatenate([leader, member]), return_inverse=True)
     one = np.bincount(places[: len(leader)], minlength=len(values))
     two = np.bincount(places[len(leader) :], minlength=len(values))
     weight = weights[values % len(weights)].astype(np.float64)
-    total = float((one + two) @ weight)
-    needed = similarity / (1 + similarity) * total - float(np.minimum(one, two) @ weight)
+    total, own = float((one + two) @ weight), float(two @ weight)
+    least = max(similarity / (1 + similarity) * total, similarity * own)
+    needed = least - float(np.minimum(one, two) @ weight)
     more = np.maximum(two - one, 0)
     order = np.lexsort((values, weight))  # the most frequent first
     order = order[more[order] > 0]
@@ -314,14 +322,21 @@ def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, simila
     settles the group.  In other groups each member is compared with those of the
     ``leaders`` smallest that are smaller than itself.  Behind the last of these, marked
     as ``smallest``, come members that aren't compared with each other; their own
-    shingles form the next groups.  Only unconnected texts of similar size are compared,
-    except with that last leader.
+    shingles form the next groups.
+
+    Except with that last leader, only unconnected texts are compared that can be
+    similar.  What two members have in common is either in the text that their group was
+    compared with or not, and of both parts neither can share more than the lesser has.
     """
-    rests = compared.where("smallest").select("leader", "id", F.explode("rest").alias("shingle"))
-    members = (
-        rests.select(F.xxhash64("leader", "shingle").alias("band"), "id").distinct()
-        .join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .select("band", "id", F.coalesce("root", "id").alias("root"))
+    rooted = (
+        compared.where("smallest").join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("root", F.coalesce("root", "id"))
+    )
+    mixed = rooted.groupBy("leader").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+    members = stored(
+        rooted.join(mixed, "leader").select("leader", "id", "shared", "root", F.explode("rest").alias("shingle"))
+        .select(F.xxhash64("leader", "shingle").alias("band"), "id", "shared", "root"),
+        "meeting",
     )
     groups = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "root"))["root"].alias("main"), (F.sum("n") - F.max("n")).alias("others")
@@ -337,7 +352,8 @@ def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, simila
     meets = F.expr("""m.band = f.band AND CASE WHEN m.few THEN f.root <> m.root AND (m.root = m.main OR f.id < m.id)
                       ELSE (f.size, f.id) < (m.size, m.id) END""")
     alike = F.expr("f.root <> m.root") & (
-        F.expr("least(f.size, m.size)") >= (similarity - 1e-6) * F.expr("greatest(f.size, m.size)")
+        F.expr("least(f.shared, m.shared) + least(f.size - f.shared, m.size - m.shared)")
+        >= (similarity / (1 + similarity) - 1e-6) * F.expr("f.size + m.size")
     )
     pairs = members.alias("m").join(first.alias("f"), meets).select(
         F.col("f.id").alias("leader"), F.col("m.id").alias("id"), alike.alias("alike"),
@@ -348,14 +364,13 @@ def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, simila
     )
 
 
-def weighted_jaccard(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
-    """Sum of the smaller weights over the sum of the greater ones, for two sorted bags."""
+def weighted_overlap(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Sum of the smaller weights and sum of the greater ones, for two bags."""
     values, places = np.unique(np.concatenate([x, y]), return_inverse=True)
     one = np.bincount(places[: len(x)], minlength=len(values))
     two = np.bincount(places[len(x) :], minlength=len(values))
-    weight = weights[values % len(weights)]
-    total = float(np.maximum(one, two) @ weight)
-    return float(np.minimum(one, two) @ weight) / total if total else 1.0
+    weight = weights[values % len(weights)].astype(np.float64)
+    return float(np.minimum(one, two) @ weight), float(np.maximum(one, two) @ weight)
 
 
 def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicateConfig()) -> DataFrame:

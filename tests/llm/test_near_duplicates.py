@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dealscope.llm.components import connected_components
-from dealscope.llm.near_duplicates import NearDuplicateConfig, WeightedSampler, near_duplicates
+from dealscope.llm.near_duplicates import NearDuplicateConfig, WeightedSampler, _still_apart, near_duplicates
 from tests.llm.rows import documents, prose
 
 
@@ -89,3 +89,12 @@ def test_no_pair_is_lost_among_documents_with_one_template(spark):
     assert len(set(roots)) == 150  # pairs are similar, and nothing else is
     found = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == roots
+
+
+def test_members_that_cannot_be_similar_are_not_compared(spark):
+    """All three weigh 100 and have a shingle in common; the first shares much less with their leader."""
+    rows = [(0, i, True, False, shared, [5]) for i, shared in ((1, 30.0), (2, 70.0), (3, 75.0))]
+    compared = spark.createDataFrame(rows, "leader long, id long, smallest boolean, similar boolean, shared double, rest array<long>")
+    roots = spark.createDataFrame([], "node long, root long")
+    sizes = spark.createDataFrame([(i, 100.0) for i in range(4)], "id long, size double")
+    assert [{r.leader, r.id} for r in _still_apart(compared, roots, sizes, 0.8).collect()] == [{2, 3}]
