@@ -6,6 +6,7 @@ import pytest
 
 from dealscope.config import ReportConfig
 from dealscope.operators import attribution, metrics, report
+from dealscope.plans.loads import store_sources_by_day
 from dealscope.sources.catalog import Sources
 
 CFG = ReportConfig()
@@ -68,3 +69,8 @@ def test_impressions_are_shuffled_once(spark, sf_small):
             above.append(line)
     shuffles = [line.split("hashpartitioning(")[1].split("#")[0] for line in above if "Exchange" in line]
     assert shuffles == ["page_id"]
+
+
+def test_stored_feeds_are_counted_in_splits(spark, sf_small):
+    """One task for each split of a file, not one for all days of a bucket."""
+    assert "Bucketed: true" not in store_sources_by_day(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
