@@ -71,6 +71,17 @@ def test_impressions_are_shuffled_once(spark, sf_small):
     assert shuffles == ["page_id"]
 
 
+def test_joins_by_page_view_use_the_tasks_that_large_tables_need(spark, sf_small):
+    with without_broadcasts(spark):
+        src = Sources.from_parquet(spark, sf_small)
+        assert src.partitions == 1
+        text = [
+            attribution.seen_impressions(src.replace(partitions=n), CFG)._jdf.queryExecution().executedPlan().toString()
+            for n in (1, 50)
+        ]
+    assert ", 50)" not in text[0] and text[1].count(", 50)") >= 3  # clicks, page views and widgets
+
+
 def test_stored_feeds_are_counted_in_splits(spark, sf_small):
     """One task for each split of a file, not one for all days of a bucket."""
     assert "Bucketed: true" not in store_sources_by_day(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
