@@ -45,6 +45,17 @@ def scan_days(df: DataFrame, day_col: str, start: dt.date, end: dt.date) -> Data
     return df.where(in_range(day_col, start, end))
 
 
+def spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into that many ``tasks``, if the session has fewer for a shuffle.
+
+    Joins and aggregations by ``keys`` follow it, so the memory of one task stays the same
+    as the tables grow.
+    """
+    if (tasks or 0) <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(tasks, *keys)
+
+
 def human_clickstream(clicks: DataFrame, config: ReportConfig, distinct: bool = True) -> DataFrame:
     """Campaign values of page views from human traffic.
 
@@ -183,9 +194,7 @@ def join_page_context(shown: DataFrame, context: DataFrame) -> DataFrame:
 
 def seen_impressions(sources: Sources, config: ReportConfig) -> DataFrame:
     """Human impressions in the range with their page context, of deals outside the catalog too."""
-    clicks = human_clickstream(sources.clickstream, config, distinct=False)
-    if (sources.partitions or 0) > int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        clicks = clicks.repartition(sources.partitions, "page_view_id")  # the joins by page view follow it
+    clicks = spread(human_clickstream(sources.clickstream, config, distinct=False), sources.partitions, "page_view_id")
     pages = route_page_views(sources.page_views, sources.page_views_archive, config)
     context = dedupe(page_context(pages, clicks, distinct=False), "context", config, "event_date")
     return join_page_context(deal_widgets(sources.widget_contents, config), context)

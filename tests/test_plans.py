@@ -82,6 +82,15 @@ def test_joins_by_page_view_use_the_tasks_that_large_tables_need(spark, sf_small
     assert ", 50)" not in text[0] and text[1].count(", 50)") >= 3  # clicks, page views and widgets
 
 
+def test_metrics_and_report_use_the_tasks_that_large_tables_need(spark, sf_small):
+    with without_broadcasts(spark):
+        src = Sources.from_parquet(spark, sf_small).replace(partitions=50)
+        df = report.campaign_report(metrics.deal_metrics(src, CFG), CFG)
+        lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    shuffles = [line.split("hashpartitioning(")[1] for line in lines if "hashpartitioning(log_date" in line or "hashpartitioning(content_name" in line]
+    assert shuffles and all(", 50)" in shuffle for shuffle in shuffles)
+
+
 def test_stored_feeds_are_counted_in_splits(spark, sf_small):
     """One task for each split of a file, not one for all days of a bucket."""
     assert "Bucketed: true" not in store_sources_by_day(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
