@@ -139,8 +139,9 @@ class RunTable:
             T.StructType([T.StructField("_part", self.schema[self.part].dataType), T.StructField("_needed", T.LongType())]),
         )
         sized = rows.join(F.broadcast(sizes), F.col(self.part).eqNullSafe(F.col("_part")))  # a row for each partition
+        tasks = max(sum(r["_needed"] for r in files), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         merged = (
-            sized.repartition(F.col(self.part), F.pmod(F.hash(together), F.col("_needed")))
+            sized.repartition(tasks, F.col(self.part), F.pmod(F.hash(together), F.col("_needed")))
             .select(*self.schema.names).sortWithinPartitions(self.part, together)
         )
         run = self.new_run()

@@ -62,6 +62,17 @@ def test_replaced_files_go_and_others_stay(spark):
     assert len(os.listdir(f"{table.path}/rows")) == 1
 
 
+def test_partitions_are_merged_by_several_tasks_whatever_the_session_has(spark):
+    table, before = loaded(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert table.compact("name") == len(DAYS)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = [row[0].rsplit("/", 1)[1] for row in table.read().select("_metadata.file_path").distinct().collect()]
+    assert len({file.split("-")[1] for file in files}) > 1  # the number of the task that wrote it
+
+
 @pytest.mark.parametrize("stop", ["before writing", "before recording"])
 def test_a_stopped_compaction_leaves_every_row_once(spark, monkeypatch, stop):
     table = loaded(spark)
