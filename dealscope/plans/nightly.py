@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dealscope.config import DEFAULT_CONFIG, ReportConfig
 from dealscope.operators import audit, report
+from dealscope.operators.attribution import spread
 from dealscope.plans.audit import FEED_COMPLETENESS_SQL
 from dealscope.plans.loads import IncrementalDealMetrics, report_schema
 from dealscope.plans.pipeline import CAMPAIGN_REPORT_SQL, sources
@@ -68,7 +69,7 @@ class NightlyReport:
         publish = sorted(set(map(dt.date.fromisoformat, redone.union(waiting))) - held.keys())
         withdraw = sorted(shown & held.keys())
         if publish or withdraw:
-            run, rows = self.published.new_run(), metrics.read(publish)
+            run, rows = self.published.new_run(), spread(metrics.read(publish), self.sources.partitions, "content_name")
             self._check(self.published.prepare(report.campaign_report(rows, self.config), run))
             self.published.add(
                 None, publish + withdraw, replaces=self.published.last(), run=run,
