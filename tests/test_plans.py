@@ -1,11 +1,13 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+import datetime as dt
 from contextlib import contextmanager
 
 import pytest
 
 from dealscope.config import ReportConfig
 from dealscope.operators import attribution, metrics, report
+from dealscope.plans import jobs
 from dealscope.plans.loads import store_sources_by_day
 from dealscope.sources.catalog import Sources
 
@@ -91,6 +93,21 @@ def test_metrics_and_report_use_the_tasks_that_large_tables_need(spark, sf_small
     assert shuffles and all(", 50)" in shuffle for shuffle in shuffles)
 
 
+def test_stored_metrics_are_labelled_by_the_tasks_that_large_tables_need(spark, sf_small, tmp_path, monkeypatch):
+    plans, label = [], report.labelled_metrics
+
+    def labelled(df, config):
+        found = label(df, config)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(report, "labelled_metrics", labelled)
+    src = Sources.from_parquet(spark, sf_small).replace(partitions=20)
+    jobs.build_labelled_metrics(spark, src, str(tmp_path), CFG.with_range(dt.date(2015, 3, 1), dt.date(2015, 3, 3)))
+    shuffles = [line.split("hashpartitioning(")[1] for line in plans[0].split("\n") if "hashpartitioning(" in line]
+    assert shuffles and all(", 20)" in shuffle for shuffle in shuffles)
+
+
 def test_stored_feeds_are_counted_in_splits(spark, sf_small):
     """One task for each split of a file, not one for all days of a bucket."""
     assert "Bucketed: true" not in store_sources_by_day(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
