@@ -29,11 +29,14 @@ def _deal_days():
 
 
 def campaign_deal_reach(report: DataFrame) -> DataFrame:
-    """Per campaign: distinct deals and deal-days reached, attributed impressions and orders."""
-    return report.groupBy("page_campaign").agg(
-        F.count_distinct("content_name").alias("deals"),
-        _deal_days(),
-        *_in_sums(("impressions", "orders")),
+    """Per campaign: distinct deals and deal-days reached, attributed impressions and orders.
+
+    Rows are first summed per deal, where the report has them together.
+    """
+    measures = ("impressions", "orders")
+    deals = report.groupBy("page_campaign", "content_name").agg(_deal_days(), *_in_sums(measures))
+    return deals.groupBy("page_campaign").agg(
+        F.count("content_name").alias("deals"), *(F.sum(c).alias(c) for c in ("deal_days", *measures))
     )
 
 

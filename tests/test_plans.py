@@ -7,7 +7,7 @@ import pytest
 
 from dealscope.config import ReportConfig
 from dealscope.operators import attribution, metrics, report
-from dealscope.plans import jobs
+from dealscope.plans import jobs, pipeline, rollups
 from dealscope.plans.loads import store_sources_by_day
 from dealscope.sources.catalog import Sources
 
@@ -93,6 +93,18 @@ def test_metrics_and_report_use_the_tasks_that_large_tables_need(spark, sf_small
     assert shuffles and all(", 50)" in shuffle for shuffle in shuffles)
 
 
+@pytest.mark.parametrize("name", ["campaign_deal_reach"])
+def test_rollups_by_deal_use_the_tasks_that_large_tables_need(spark, sf_small, monkeypatch, name):
+    monkeypatch.setattr(rollups, "sources", lambda *at: Sources.from_parquet(*at).replace(partitions=50))
+    monkeypatch.setattr(pipeline, "sources", rollups.sources)
+    with without_broadcasts(spark):
+        query = getattr(rollups, name, None) or getattr(pipeline, name)
+        plan = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.split("\n") if "hashpartitioning(" in line]
+    by_deal = [shuffle for shuffle in shuffles if "content_name" in shuffle or "page_id" in shuffle]
+    assert by_deal and all(", 50)" in shuffle for shuffle in by_deal)
+
+
 def test_stored_metrics_are_labelled_by_the_tasks_that_large_tables_need(spark, sf_small, tmp_path, monkeypatch):
     plans, label = [], report.labelled_metrics
 
