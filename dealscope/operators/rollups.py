@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
+from dealscope.operators.attribution import spread
+from dealscope.operators.report import DEAL_DAY
 from dealscope.sources.schemas import MONEY_COLUMNS, SUMMED_MONEY
 
 
@@ -124,22 +126,24 @@ def campaign_lift(report: DataFrame, funnel: DataFrame, config: ReportConfig) ->
     return lifted.withColumn("lift", F.try_divide("orders", "expected_orders"))
 
 
-def campaign_overlap(report: DataFrame, config: ReportConfig) -> DataFrame:
+def campaign_overlap(report: DataFrame, config: ReportConfig, tasks: int | None = None) -> DataFrame:
     """Pairs of campaigns that feature the same deals on the same days, and what each earns there.
 
     Report rows are first summed per campaign and deal-day, so a pair meets once on each.
+    Large tables need ``tasks`` for the join and for the deals of each pair.
     """
     earned = report.where(F.col("page_campaign") != config.label).groupBy("log_date", "content_name", "page_campaign").agg(
         F.sum("in_campaign_orders").alias("orders"), F.sum("in_campaign_gb").alias("gb")
     )
+    earned = spread(earned, tasks, *DEAL_DAY)
     a, b = (
         earned.select("log_date", "content_name", *(F.col(c).alias(f"{name}_{side}") for c, name in (
             ("page_campaign", "campaign"), ("orders", "orders"), ("gb", "gb")
         )))
         for side in "ab"
     )
-    shared = a.join(b, ["log_date", "content_name"]).where("campaign_a < campaign_b")
-    return shared.groupBy("campaign_a", "campaign_b").agg(
+    shared = a.join(b, list(DEAL_DAY)).where("campaign_a < campaign_b")
+    return spread(shared, tasks, "content_name").groupBy("campaign_a", "campaign_b").agg(
         F.count_distinct("content_name").alias("deals"), F.count("*").alias("deal_days"),
         *(F.sum(c).cast("long").alias(c) for c in ("orders_a", "orders_b")),
         *(F.sum(c).cast(SUMMED_MONEY).alias(c) for c in ("gb_a", "gb_b")),

@@ -60,7 +60,7 @@ def campaign_lift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaigns that feature the same deals on the same days."""
-    return rollups.campaign_overlap(_report(spark, source_dir), DEFAULT_CONFIG)
+    return rollups.campaign_overlap(_report(spark, source_dir), DEFAULT_CONFIG, sources(spark, source_dir).partitions)
 
 
 def top_deals_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
