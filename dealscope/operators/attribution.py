@@ -138,13 +138,16 @@ def resolve_deals(ordered: DataFrame, deals: DataFrame, all_keys: bool = False)
     )
 
 
-def known_deals(df: DataFrame, deals: DataFrame) -> DataFrame:
+def known_deals(df: DataFrame, deals: DataFrame, tasks: int | None = None) -> DataFrame:
     """Rows whose permalink is in the deal catalog.
 
     Best applied after aggregation, when few rows are left.  Spark broadcasts the
     catalog if its measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
+    If not, both sides are shuffled into ``tasks``.  That is asked of the catalog, as
+    Spark would move this join below a shuffle of ``df``.
     """
-    return df.join(deals.select(F.col("permalink").alias("content_name")), "content_name", "left_semi").select(*df.columns)
+    names = spread(deals.select(F.col("permalink").alias("content_name")), tasks, "content_name")
+    return df.join(names, "content_name", "left_semi").select(*df.columns)
 
 
 def attach_financials(ordered_views: DataFrame, financials: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.config import ReportConfig
-from dealscope.operators.attribution import spread
+from dealscope.operators.attribution import same_page_and_day, spread
 from dealscope.operators.report import DEAL_DAY
 from dealscope.sources.schemas import MONEY_COLUMNS, SUMMED_MONEY
 
@@ -103,19 +103,19 @@ def campaign_share_of_deal_day(report: DataFrame) -> DataFrame:
     return report.groupBy("log_date", "content_name", "page_campaign").agg(*shares)
 
 
-def campaign_lift(report: DataFrame, funnel: DataFrame, config: ReportConfig) -> DataFrame:
+def campaign_lift(report: DataFrame, funnel: DataFrame, config: ReportConfig, tasks: int | None = None) -> DataFrame:
     """Orders of each campaign's deals against what those deals' other days would have brought.
 
     ``funnel`` has impressions and orders per deal-day.  A deal's other days are all
     its days less those on which the campaign featured it, so sums per deal are
     enough and no deal-day meets another.  Deals featured on all of their days say
-    nothing and are left out.
+    nothing and are left out.  Large tables need ``tasks`` for the joins.
     """
     days, measures = F.count("*"), ("impressions", "orders")
     featured = report.where(F.col("page_campaign") != config.label).select("page_campaign", "content_name", "log_date")
-    pairs = (
-        featured.distinct().join(funnel, ["log_date", "content_name"]).groupBy("page_campaign", "content_name")
-        .agg(days.alias("deal_days"), *(F.sum(m).alias(m) for m in measures))
+    drawn = spread(featured.distinct(), tasks, *DEAL_DAY).join(spread(funnel, tasks, *DEAL_DAY), list(DEAL_DAY))
+    pairs = spread(drawn, tasks, "content_name").groupBy("page_campaign", "content_name").agg(
+        days.alias("deal_days"), *(F.sum(m).alias(m) for m in measures)
     )
     deals = funnel.groupBy("content_name").agg(days.alias("all_days"), *(F.sum(m).alias(f"all_{m}") for m in measures))
     rate = F.try_divide(F.col("all_orders") - F.col("orders"), F.col("all_impressions") - F.col("impressions"))
@@ -169,30 +169,31 @@ def top_campaigns_per_category(category_totals: DataFrame, k: int = 5) -> DataFr
     return ranked.select("category", "rank", "page_campaign", "orders", "impressions")
 
 
-def deal_funnel(seen: DataFrame, deal_views: DataFrame, deals: DataFrame, config: ReportConfig) -> DataFrame:
+def deal_funnel(
+    seen: DataFrame, deal_views: DataFrame, deals: DataFrame, config: ReportConfig, tasks: int | None = None
+) -> DataFrame:
     """Per deal-day: human impressions, impression pages that opened the deal, and orders placed there.
 
     ``seen`` holds the human deal impressions (``log_date``, ``content_name``,
     ``page_id``).  A deal view opens the deal from a page when its parent is
     that page, its deal key is one of the permalink's keys and it has the same
     day.
+
+    Impressions stay where the join to the page context put them, until each page's rows
+    are down to one for each order.  Large tables need ``tasks`` for the sums per deal-day.
     """
     impressions = seen.select("log_date", "content_name", "page_id").distinct()
     opens = (
         deal_views.where(F.col("event_date").between(F.lit(config.start), F.lit(config.end)))
-        .join(deals.select("deal_key", F.col("permalink").alias("content_name")), "deal_key", "inner")
-        .select(
-            F.col("parent_page_view_id").alias("page_id"),
-            F.col("event_date").alias("log_date"),
-            "content_name",
-            "order_id",
-        )
-    )
-    joined = impressions.join(
-        opens.withColumn("_opened", F.lit(1)), ["page_id", "log_date", "content_name"], "left"
+        .join(deals.select("deal_key", F.col("permalink").alias("_deal")), "deal_key", "inner")
+        .select(F.col("parent_page_view_id").alias("_page"), F.col("event_date").alias("_day"), "_deal", "order_id")
     )
-    return joined.groupBy("log_date", "content_name").agg(
-        F.count_distinct("page_id").alias("impressions"),
-        F.count_distinct(F.when(F.col("_opened") == 1, F.col("page_id"))).alias("opened_pages"),
+    same_deal = F.col("content_name").between(F.col("_deal"), F.col("_deal"))
+    joined = impressions.join(opens, same_page_and_day("page_id", "log_date") & same_deal, "left")
+    per_order = joined.groupBy(*DEAL_DAY, "page_id", "order_id").agg(F.max(F.col("_deal").isNotNull()).alias("opened"))
+    first = F.row_number().over(Window.partitionBy(*DEAL_DAY, "page_id").orderBy("order_id")) == 1
+    return spread(per_order.withColumn("first", first), tasks, *DEAL_DAY).groupBy(*DEAL_DAY).agg(
+        F.count_if("first").alias("impressions"),
+        F.count_if(F.col("first") & F.col("opened")).alias("opened_pages"),
         F.count_distinct("order_id").alias("orders"),
     )

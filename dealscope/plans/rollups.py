@@ -55,7 +55,8 @@ def campaign_share_of_deal_day(spark: SparkSession, source_dir: str) -> DataFram
 
 def campaign_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether campaigns help: orders of featured deals against those deals' other days."""
-    return rollups.campaign_lift(_report(spark, source_dir), deal_funnel(spark, source_dir), DEFAULT_CONFIG)
+    tasks = sources(spark, source_dir).partitions
+    return rollups.campaign_lift(_report(spark, source_dir), deal_funnel(spark, source_dir), DEFAULT_CONFIG, tasks)
 
 
 def campaign_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def deal_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impressions, opening pages and orders per deal-day."""
     src = sources(spark, source_dir)
     seen = attribution.seen_impressions(src, DEFAULT_CONFIG)
-    return attribution.known_deals(rollups.deal_funnel(seen, src.deal_views, src.deals, DEFAULT_CONFIG), src.deals)
+    funnel = rollups.deal_funnel(seen, src.deal_views, src.deals, DEFAULT_CONFIG, src.partitions)
+    return attribution.known_deals(funnel, src.deals, src.partitions)
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------

@@ -93,7 +93,7 @@ def test_metrics_and_report_use_the_tasks_that_large_tables_need(spark, sf_small
     assert shuffles and all(", 50)" in shuffle for shuffle in shuffles)
 
 
-@pytest.mark.parametrize("name", ["campaign_deal_reach", "campaign_overlap"])
+@pytest.mark.parametrize("name", ["campaign_deal_reach", "campaign_lift", "campaign_overlap", "deal_funnel", "daily_metrics"])
 def test_rollups_by_deal_use_the_tasks_that_large_tables_need(spark, sf_small, monkeypatch, name):
     monkeypatch.setattr(rollups, "sources", lambda *at: Sources.from_parquet(*at).replace(partitions=50))
     monkeypatch.setattr(pipeline, "sources", rollups.sources)
