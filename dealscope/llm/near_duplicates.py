@@ -9,8 +9,9 @@ compared, and the similarity itself decides.
 Equal bags are compared once.  In a band's group, however large, members are
 compared with two leaders and not with each other.  Two members that are more like
 each other than like the smallest member share a shingle that it lacks.  So members
-that are still apart meet again in groups by their rarest such shingles, which have
-leaders of their own, until no group holds documents that could belong together.
+that are still apart meet again if they share one of their rarest such shingles: all at
+once where few are apart from the rest, else in groups by shingle, which have leaders of
+their own, until no group holds documents that could belong together.
 """
 
 from __future__ import annotations
@@ -223,25 +224,33 @@ def _candidates(members: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, bags: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """The ``pairs`` as (leader, id, smallest, similar, shared, rest); ``bags`` has (id, bag).
+    """The ``pairs`` as (leader, id, smallest, similar, shared, needed, own); ``bags`` has (id, bag).
 
-    ``shared`` is the weight that both have in common.  ``rest`` has the shingles by
-    which ``id`` can meet members of its group that are similar to it without the
-    smallest one's help.
+    ``shared`` is the weight that both have in common.  ``own`` has the shingles that
+    ``id`` has and the smallest of its group lacks, with their weights.  Members that are
+    similar without the smallest one's help have at least ``needed`` of that in common.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar, shared, rests = [], [], []
+            similar, shared, needed, own = [], [], [], []
             for smallest, x, y in zip(batch[2].to_pylist(), batch[3], batch[4]):
                 leader, member = np.frombuffer(x.as_py(), "<u4"), np.frombuffer(y.as_py(), "<u4")
                 common, total = weighted_overlap(leader, member, weights)
                 similar.append(common >= similarity * total)
                 shared.append(common)
-                rests.append(distinctive_shingles(leader, member, weights, similarity) if smallest else None)
-            found = [pa.array(similar, pa.bool_()), pa.array(shared, pa.float64()), pa.array(rests, pa.list_(pa.int64()))]
+                least, values, weight = distinctive_shingles(leader, member, weights, similarity) if smallest else (None, [], [])
+                needed.append(least)
+                own.append((values, weight))
+            at = pa.array(np.cumsum([0] + [len(values) for values, _ in own]), pa.int32())
+            values, weight = (np.concatenate([pair[k] for pair in own] or [[]]) for k in (0, 1))
+            parts = pa.StructArray.from_arrays(
+                [pa.array(values.astype(np.int64)), pa.array(weight.astype(np.float32))], names=["shingle", "weight"]
+            )
+            found = [pa.array(similar, pa.bool_()), pa.array(shared, pa.float64()), pa.array(needed, pa.float64())]
             yield pa.RecordBatch.from_arrays(
-                batch.columns[:3] + found, names=["leader", "id", "smallest", "similar", "shared", "rest"]
+                batch.columns[:3] + found + [pa.ListArray.from_arrays(at, parts)],
+                names=["leader", "id", "smallest", "similar", "shared", "needed", "own"],
             )
 
     both = (
@@ -253,7 +262,9 @@ def _compared(pairs: DataFrame, bags: DataFrame, weights: np.ndarray, similarity
     )
     return stored(
         both.mapInArrow(
-            compare, "leader long, id long, smallest boolean, similar boolean, shared double, rest array<long>"
+            compare,
+            "leader long, id long, smallest boolean, similar boolean, shared double, needed double, "
+            "own array<struct<shingle: long, weight: float>>",
         ),
         "compared",
     )
@@ -261,15 +272,14 @@ def _compared(pairs: DataFrame, bags: DataFrame, weights: np.ndarray, similarity
 
 def distinctive_shingles(
     leader: np.ndarray, member: np.ndarray, weights: np.ndarray, similarity: float
-) -> np.ndarray:
-    """The rarest shingles that ``member`` has and ``leader`` lacks, or has fewer times.
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Shingles that ``member`` has and ``leader`` lacks, or has fewer times: (needed, shingles, their weights).
 
     Take two members no smaller than the leader and similar to each other.  Either both
-    are similar to the leader, or their results here have a shingle in common: what they
-    share weighs at least ``similarity / (1 + similarity)`` of both together and
-    ``similarity`` of each, and the leader can account for no more of it than it shares
-    with each.  The most frequent shingles that together weigh less than the remainder
-    can be left out.
+    are similar to the leader, or their results here have shingles in common that weigh
+    at least ``needed`` of each: what they share weighs at least
+    ``similarity / (1 + similarity)`` of both together and ``similarity`` of each, and the
+    leader can account for no more of it than it shares with each.
     """
     values, places = np.unique(np.concatenate([leader, member]), return_inverse=True)
     one = np.bincount(places[: len(leader)], minlength=len(values))
@@ -277,11 +287,38 @@ def distinctive_shingles(
     weight = weights[values % len(weights)].astype(np.float64)
     total, own = float((one + two) @ weight), float(two @ weight)
     least = max(similarity / (1 + similarity) * total, similarity * own)
-    needed = least - float(np.minimum(one, two) @ weight)
     more = np.maximum(two - one, 0)
-    order = np.lexsort((values, weight))  # the most frequent first
-    order = order[more[order] > 0]
-    return values[order[np.cumsum((more * weight)[order]) >= needed - 1e-6 * total]].astype(np.int64)
+    found = more > 0
+    return least - float(np.minimum(one, two) @ weight) - 1e-6 * total, values[found], (more * weight)[found]
+
+
+def _meeting(compared: DataFrame, new: DataFrame, roots: DataFrame) -> DataFrame:
+    """``compared`` with ``rest``, the shingles by which members of a leader's group meet; NULL if there are none.
+
+    Only groups of leaders with ``new`` members meet, the others are settled.  Of the
+    shingles that unconnected members have in common, each member can leave out the most
+    frequent in its group that together weigh less than ``needed``: two similar members
+    still meet at the rarest one that they share.
+    """
+    again = new.where("smallest").select("leader").distinct()
+    rooted = (
+        compared.where("smallest").join(again, "leader")
+        .join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    )
+    mixed = rooted.groupBy("leader").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed").select("leader")
+    own = stored(rooted.join(mixed, "leader").select("leader", "id", "root", "needed", F.inline("own")), "distinctive")
+    common = own.groupBy("leader", "shingle").agg(
+        F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("mixed")
+    ).where("mixed")
+    frequent_first = Window.partitionBy("leader", "id").orderBy(F.desc("n"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    rest = (
+        own.join(common, ["leader", "shingle"]).withColumn("so_far", F.sum("weight").over(frequent_first))
+        .where("so_far >= needed").groupBy("leader", "id").agg(F.collect_list("shingle").alias("rest"))
+    )
+    pairs = compared.select("leader", "id", "smallest", "shared")
+    return stored(pairs.where("smallest").join(rest, ["leader", "id"], "left").unionByName(
+        pairs.where("NOT smallest"), allowMissingColumns=True
+    ), "rarest")
 
 
 def _similar(unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
@@ -309,7 +346,9 @@ def _similar(unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similari
             compared = compared.union(new)
             if not links.isEmpty():
                 roots = connected_components(links.union(roots))
-        pairs = stored(_still_apart(compared, roots, sizes, similarity), "pairs")
+        if new.where("smallest").isEmpty():
+            return roots
+        pairs = stored(_still_apart(_meeting(compared, new, roots), roots, sizes, similarity), "pairs")
         if pairs.isEmpty():
             return roots
 
@@ -317,7 +356,8 @@ def _similar(unique: DataFrame, bagged: DataFrame, weights: np.ndarray, similari
 def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, similarity: float, leaders: int = 32) -> DataFrame:
     """Further pairs (leader, id, smallest) among members of a group that no links connect yet.
 
-    Members that have a distinctive shingle in common form a group.  If all but at most
+    Members that have a distinctive shingle in common form a group, or all of a leader's
+    that have any if few of them are apart from the rest.  If all but at most
     ``leaders`` of them are connected, those few are compared with the others, which
     settles the group.  In other groups each member is compared with those of the
     ``leaders`` smallest that are smaller than itself.  Behind the last of these, marked
@@ -329,12 +369,15 @@ def _still_apart(compared: DataFrame, roots: DataFrame, sizes: DataFrame, simila
     compared with or not, and of both parts neither can share more than the lesser has.
     """
     rooted = (
-        compared.where("smallest").join(roots.withColumnRenamed("node", "id"), "id", "left")
+        compared.where("smallest AND size(rest) > 0").join(roots.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("root", F.coalesce("root", "id"))
     )
-    mixed = rooted.groupBy("leader").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+    mixed = rooted.groupBy("leader", "root").agg(F.count("*").alias("n")).groupBy("leader").agg(
+        (F.sum("n") - F.max("n")).alias("others")
+    ).where("others > 0")
+    shingles = F.when(F.col("others") <= leaders, F.array(F.lit(None).cast("long"))).otherwise(F.col("rest"))
     members = stored(
-        rooted.join(mixed, "leader").select("leader", "id", "shared", "root", F.explode("rest").alias("shingle"))
+        rooted.join(mixed, "leader").select("leader", "id", "shared", "root", F.explode(shingles).alias("shingle"))
         .select(F.xxhash64("leader", "shingle").alias("band"), "id", "shared", "root"),
         "meeting",
     )

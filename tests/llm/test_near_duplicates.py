@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from dealscope.llm import near_duplicates as steps
 from dealscope.llm.components import connected_components
 from dealscope.llm.near_duplicates import NearDuplicateConfig, WeightedSampler, _still_apart, near_duplicates
 from tests.llm.rows import documents, prose
@@ -98,3 +99,26 @@ def test_members_that_cannot_be_similar_are_not_compared(spark):
     roots = spark.createDataFrame([], "node long, root long")
     sizes = spark.createDataFrame([(i, 100.0) for i in range(4)], "id long, size double")
     assert [{r.leader, r.id} for r in _still_apart(compared, roots, sizes, 0.8).collect()] == [{2, 3}]
+
+
+def test_members_meet_once_however_many_shingles_they_share(spark, monkeypatch):
+    rows = [(0, i, True, False, 70.0, [5, 6, 7, 8]) for i in (1, 2, 3)]
+    compared = spark.createDataFrame(rows, "leader long, id long, smallest boolean, similar boolean, shared double, rest array<long>")
+    sizes = spark.createDataFrame([(i, 100.0) for i in range(4)], "id long, size double")
+    met, stored = {}, steps.stored
+    monkeypatch.setattr(steps, "stored", lambda df, purpose: met.setdefault(purpose, stored(df, purpose)))
+    pairs = _still_apart(compared, spark.createDataFrame([], "node long, root long"), sizes, 0.8)
+    assert sorted(sorted((r.leader, r.id)) for r in pairs.collect()) == [[1, 2], [1, 3], [2, 3]]
+    assert met["apart"].count() == 3
+
+
+def test_shingles_that_are_frequent_in_the_group_are_left_out(spark):
+    """Members need a weight of 2 in common; 1 to 3 share shingle 5 only, 4 and 5 also share 6 and 7."""
+    own = {1: [5, 11], 2: [5, 12], 3: [5, 13], 4: [5, 6, 7], 5: [5, 6, 7]}
+    rows = [(0, i, True, False, 70.0, 2.0, [(s, 1.0) for s in found]) for i, found in own.items()]
+    compared = spark.createDataFrame(
+        rows, "leader long, id long, smallest boolean, similar boolean, shared double, needed double, "
+        "own array<struct<shingle: long, weight: float>>",
+    )
+    met = steps._meeting(compared, compared, spark.createDataFrame([], "node long, root long")).collect()
+    assert {r.id: sorted(r.rest or []) for r in met} == {1: [], 2: [], 3: [], 4: [6, 7], 5: [6, 7]}
